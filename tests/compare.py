@@ -35,6 +35,8 @@ def _norm(v):
 def rows_of(df) -> list[tuple]:
     if hasattr(df, "collect"):
         return [tuple(_norm(v) for v in r) for r in df.collect()]
+    if isinstance(df, list):
+        return [tuple(_norm(v) for v in r) for r in df]
     return [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
 
 

@@ -26,8 +26,14 @@ _COMMON = {
 
 _WRITE = {**_COMMON, "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# The writer writes a null as an empty unquoted field and an empty string as "". The reader
+# turns the empty unquoted field into its null marker, and only a marker different from the
+# empty string keeps the two apart; a NUL character does not occur in trip text.
+_READ_NULL_MARKER = "\u0000"
+
 _READ = {
     **_COMMON,
+    "nullValue": _READ_NULL_MARKER,
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",
