@@ -26,7 +26,7 @@ from velocast.plans.preparation import (
     schema_only_preparation,
 )
 from velocast.plans.stages import MeanImputer
-from velocast.schema import BIRTH_YEAR, COORDINATES, GENDER, LABEL, TIME_COLUMNS, TRIP_KEY, TRIP_SCHEMA, USER_TYPE
+from velocast.schema import BIRTH_YEAR, COORDINATES, GENDER, LABEL, TIME_COLUMNS, TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA, USER_TYPE
 from velocast.session import dataset_key, fresh_path, job_path
 from velocast.sources import csv_lines, exports
 from velocast.sources.csv_files import read_trips_csv, write_trips_csv
@@ -347,33 +347,36 @@ def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_stream.first_deliveries(feed_stream.feed_source(spark, _path(data_dir, "trip_feed")))
+    return feed_stream.feed_source(spark, _path(data_dir, "trip_feed"))
 
 
 def stream_ingest_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed trips ingested once each, with their first arrival, via a checkpointed stream."""
     output, checkpoint = _stream_paths(spark, data_dir, "ingest")
-    feed_stream.run_to_file_sink(feed_stream.ingest_columns(_feed(spark, data_dir)), output, checkpoint)
-    return spark.read.parquet(output)
+    feed_stream.run_first_deliveries(_feed(spark, data_dir), output, checkpoint, feed_stream.ingest_columns)
+    return feed_stream.read_first_deliveries(spark, output).select(*TRIP_COLUMNS, feed_stream.FIRST_ARRIVAL)
 
 
 def stream_prepare_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed trips prepared once each with the history's state, via a checkpointed stream."""
     output, checkpoint = _stream_paths(spark, data_dir, "prepare")
-    prepared = feed_stream.prepared_feed(_feed(spark, data_dir), history_preparation(spark, data_dir))
-    feed_stream.run_to_file_sink(prepared, output, checkpoint)
-    return spark.read.parquet(output)
+    state = history_preparation(spark, data_dir)
+    feed_stream.run_first_deliveries(
+        _feed(spark, data_dir), output, checkpoint, lambda new: feed_stream.prepared_feed(new, state)
+    )
+    return feed_stream.read_first_deliveries(spark, output)
 
 
 def stream_score_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed trips scored once each with the saved model, via a checkpointed stream."""
     output, checkpoint = _stream_paths(spark, data_dir, "score")
     model = jobs.load_or_train_duration_model(spark, _path(data_dir, "trip_history"))
-    scored = jobs.score_keeping_rows(model, _feed(spark, data_dir)).select(
-        TRIP_KEY, feed_stream.FIRST_ARRIVAL, PREDICTION
-    )
-    feed_stream.run_to_file_sink(scored, output, checkpoint)
-    return spark.read.parquet(output)
+
+    def score(new: DataFrame) -> DataFrame:
+        return jobs.score_keeping_rows(model, new).select(TRIP_KEY, feed_stream.FIRST_ARRIVAL, PREDICTION)
+
+    feed_stream.run_first_deliveries(_feed(spark, data_dir), output, checkpoint, score)
+    return feed_stream.read_first_deliveries(spark, output).select(TRIP_KEY, feed_stream.FIRST_ARRIVAL, PREDICTION)
 
 
 # ---- row identity ------------------------------------------------------------------------
