@@ -91,36 +91,55 @@ def tokenize(lines: DataFrame) -> DataFrame:
     return staged.withColumn("shape", shape).drop("__raw")
 
 
-def typed_columns(fields: Column) -> list[Column]:
-    """The 17 typed trip columns from a 17-element ``fields`` array."""
-    return [_parse(fields[i], f.dataType, f.name).alias(f.name) for i, f in enumerate(TRIP_SCHEMA.fields)]
+def typed_struct(fields: Column) -> Column:
+    """The 17 typed trip columns, as one struct, from a 17-element ``fields`` array."""
+    return F.struct(
+        *[_parse(F.get(fields, i), f.dataType, f.name).alias(f.name) for i, f in enumerate(TRIP_SCHEMA.fields)]
+    )
+
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``typed`` values and ``status``: blank, header, good, field_count
+    or bad_value.
 
-def _all_parse(fields: Column) -> Column:
-    ok = F.lit(True)
+    Only projections: each line is tokenized and parsed once (Catalyst keeps a costly
+    expression that is used many times in its own projection rather than inlining it).
+    """
+    tok = tokenize(lines).withColumn("typed", typed_struct(F.col("fields")))
+    parsed = F.lit(True)
     for i, f in enumerate(TRIP_SCHEMA.fields):
-        v = fields[i]
-        ok = ok & (v.isNull() | _parse(v, f.dataType, f.name).isNotNull())
-    return ok
+        parsed = parsed & (F.get(F.col("fields"), i).isNull() | F.col(f"typed.{f.name}").isNotNull())
+    status = F.when(F.col("shape") != "fields", F.col("shape")).when(parsed, "good").otherwise("bad_value")
+    return tok.withColumn("status", status)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``status``: blank, header, good, field_count or bad_value."""
-    tok = tokenize(lines)
-    status = F.when(F.col("shape") != "fields", F.col("shape")).when(_all_parse(F.col("fields")), "good").otherwise("bad_value")
-    return tok.withColumn("status", status)
+def _emit_when(condition: Column, *columns: Column) -> Column:
+    """A one-row array of ``columns`` when ``condition`` holds, else null (no row).
+
+    Expanding it with ``inline`` selects rows without a Filter, which the optimizer would
+    otherwise push below the projections and evaluate the tokenizer again for each use.
+    """
+    return F.when(condition, F.array(F.struct(*columns)))
 
 
 def scan_export_lines(lines: DataFrame) -> DataFrame:
     """Good lines as typed trips: file_name, line_no, then the 17 trip columns."""
-    good = classify_lines(lines).where(F.col("status") == "good")
-    return good.select("file_name", "line_no", *typed_columns(F.col("fields")))
+    c = classify_lines(lines)
+    row = _emit_when(F.col("status") == "good", F.col("file_name"), F.col("line_no"), *[F.col(f"typed.{n}").alias(n) for n in TRIP_COLUMNS])
+    return c.select(F.inline(row))
 
 
 def rejected_export_lines(lines: DataFrame) -> DataFrame:
     """Non-blank, non-header lines that are not good, with the reason."""
-    bad = classify_lines(lines).where(F.col("status").isin("field_count", "bad_value"))
-    return bad.select("file_name", "line_no", "line", F.col("status").alias("reason"))
+    c = classify_lines(lines)
+    row = _emit_when(
+        F.col("status").isin("field_count", "bad_value"),
+        F.col("file_name"),
+        F.col("line_no"),
+        F.col("line"),
+        F.col("status").alias("reason"),
+    )
+    return c.select(F.inline(row))
 
 
 # Candidate types for inference, tried in this order; a column is ``string`` otherwise.
@@ -134,10 +153,11 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
     Every line with exactly 17 fields counts, good or not. One grouped aggregation per
     file, with partial aggregation on each task, so a very large file is not a hot task.
     """
-    rows = tokenize(lines).where(F.col("shape") == "fields")
+    rows = tokenize(lines)
+    counted = F.col("shape") == "fields"
     aggs = []
     for i, name in enumerate(TRIP_COLUMNS):
-        v = F.col("fields")[i]
+        v = F.get(F.col("fields"), i)
         as_long = F.when(v.rlike(INT_PATTERN), v.try_cast("bigint"))
         checks = {
             "int": as_long.between(*_INT_RANGE),
@@ -146,12 +166,12 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
             "timestamp": F.when(v.rlike(TIMESTAMP_PATTERN), v.try_cast("timestamp_ntz")).isNotNull(),
         }
         for kind, ok in checks.items():
-            aggs.append(F.bool_and(F.when(v.isNotNull(), F.coalesce(ok, F.lit(False)))).alias(f"{name}__{kind}"))
-    per_file = rows.groupBy("file_name").agg(*aggs)
+            aggs.append(F.bool_and(F.when(counted & v.isNotNull(), F.coalesce(ok, F.lit(False)))).alias(f"{name}__{kind}"))
+    per_file = rows.groupBy("file_name").agg(*aggs, F.count(F.when(counted, 1)).alias("__lines"))
     entries = []
     for name in TRIP_COLUMNS:
         inferred = F.lit("string")
         for kind in ("timestamp", "double", "bigint", "int"):
             inferred = F.when(F.col(f"{name}__{kind}") == F.lit(True), F.lit(kind)).otherwise(inferred)
         entries.append(F.struct(F.lit(name).alias("column_name"), inferred.alias("inferred_type")))
-    return per_file.select("file_name", F.inline(F.array(*entries)))
+    return per_file.where(F.col("__lines") > 0).select("file_name", F.inline(F.array(*entries)))
