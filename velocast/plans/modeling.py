@@ -75,13 +75,28 @@ def regressor(kind: str, seed: int = SEED, label: str = LABEL):
     raise ValueError(f"unknown model kind {kind!r}; expected one of {MODEL_KINDS}")
 
 
+def training_frame(train: DataFrame) -> DataFrame:
+    """The narrow (features, label) frame, spread over at least every available core.
+
+    Learners iterate over this frame many times (one pass per tree level). A small input
+    read from few files has fewer partitions than cores; it is then spread by a
+    deterministic round-robin shuffle of the narrow rows. Inputs that already have
+    enough partitions, as at cluster scale, are left as they are (no shuffle).
+    """
+    narrow = train.select(FEATURES, LABEL)
+    cores = narrow.sparkSession.sparkContext.defaultParallelism
+    if narrow.rdd.getNumPartitions() < cores:
+        narrow = narrow.repartition(cores)
+    return narrow
+
+
 def fit_regressor(kind: str, train: DataFrame, seed: int = SEED):
     """Fits on an assembled (features, label) frame, cached only while fitting.
 
     Tree learners read their input several times (split sampling, binning); caching the
     narrow two-column frame avoids recomputing the preparation for each pass.
     """
-    narrow = train.select(FEATURES, LABEL).persist()
+    narrow = training_frame(train).persist()
     try:
         return regressor(kind, seed).fit(narrow)
     finally:
