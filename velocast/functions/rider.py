@@ -17,7 +17,7 @@ AGE_BANDS = (
     ("is_old", 60, None),
 )
 
-# Fixed codes used by the source's dormant encoders; comparison is exact.
+# Fixed label codes; comparison is exact and case-sensitive.
 GENDER_CODES = {"Male": 0, "Female": 1, "Other": 2}
 GENDER_OTHERWISE = 3
 USER_TYPE_CODES = {"Customer": 1, "Subscriber": 0}

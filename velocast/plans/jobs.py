@@ -1,10 +1,9 @@
 """End-to-end duration jobs: train, evaluate, save, and score new trips.
 
-The main job follows the source project's flow with its mistakes corrected: the history
-is split by a hash of the trip key *before* anything is fitted, the birth-year mean and
-both label dictionaries are fitted on training rows only and reused unchanged on every
-other row, and each prediction stays on its own trip (a masked score, not a positional
-join). The fitted preparation, assembler and regressor are saved together as one
+The main job splits the history by a hash of the trip key *before* anything is fitted,
+fits the birth-year mean and both label dictionaries on training rows only and reuses
+them unchanged on every other row, and keeps each prediction on its own trip (a masked
+score, never a positional match). The fitted preparation, assembler and regressor are saved together as one
 ``PipelineModel`` so later scoring runs, batch or streaming, never refit.
 """
 

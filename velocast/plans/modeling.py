@@ -1,7 +1,7 @@
 """Duration regressors on the prepared trip table.
 
-All four learners are MLlib estimators; their settings follow the source project
-(MLlib defaults apart from 15 boosting rounds) with explicit seeds so results repeat.
+All four learners are MLlib estimators with MLlib's default settings apart from 15
+boosting rounds, and explicit seeds so results repeat.
 """
 
 from __future__ import annotations
