@@ -19,7 +19,7 @@ def station_pair_distances(df: DataFrame, coordinates=COORDINATES) -> DataFrame:
     """
     cols = list(coordinates)
     pairs = (
-        df.dropna(subset=cols)
+        df.where(F.col(cols[0]).isNotNull() & F.col(cols[1]).isNotNull() & F.col(cols[2]).isNotNull() & F.col(cols[3]).isNotNull())
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("trips"))
     )

@@ -23,8 +23,14 @@ def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def drop_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows where none of ``columns`` is null (empty strings are not null)."""
-    return df.dropna(how="any", subset=list(columns))
+    """Rows where none of ``columns`` is null (empty strings are not null).
+
+    Written as ``IS NOT NULL`` predicates so the scan can skip row groups without values.
+    """
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def filter_max_age(df: DataFrame, limit: int = 110, age_col: str = "age") -> DataFrame:

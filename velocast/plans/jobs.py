@@ -133,7 +133,7 @@ def predict_trip_durations_job(
 
 def score_with_saved_model(model: PipelineModel, batch: DataFrame) -> DataFrame:
     """trip_id and prediction for every batch row, using only saved state."""
-    return score_keeping_rows(model, batch).select(TRIP_KEY, PREDICTION)
+    return score_keeping_rows(model, batch, keep=[TRIP_KEY])
 
 
 # ---- model comparison on a history prepared with its own state ------------------------

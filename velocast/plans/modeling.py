@@ -103,16 +103,19 @@ def fit_regressor(kind: str, train: DataFrame, seed: int = SEED):
         narrow.unpersist()
 
 
-def score_keeping_rows(model: PipelineModel, df: DataFrame, prediction_col: str = PREDICTION) -> DataFrame:
+def score_keeping_rows(
+    model: PipelineModel, df: DataFrame, prediction_col: str = PREDICTION, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Scores every row of ``df`` with a fitted preparation + assembler + regressor.
 
-    Rows keep their raw columns unchanged. ``prediction`` is null exactly for rows the
-    preparation would remove or whose features are null or NaN. No join and no shuffle:
-    filters become a mask, so each prediction stays on its own row. The label, if
-    present, is hidden from every stage and only passed through.
+    Rows keep the ``keep`` columns (default: all) unchanged. ``prediction`` is null
+    exactly for rows the preparation would remove or whose features are null or NaN. No
+    join and no shuffle: filters become a mask, so each prediction stays on its own row.
+    The label, if present, is hidden from every stage and only passed through. Columns
+    neither kept nor needed by the model are pruned from the scan.
     """
-    raw_cols = df.columns
-    work = df.select(F.struct(*[F.col(c) for c in raw_cols]).alias("__raw"), *[c for c in raw_cols if c != LABEL])
+    raw_cols = list(keep) if keep is not None else df.columns
+    work = df.select(F.struct(*[F.col(c) for c in raw_cols]).alias("__raw"), *[c for c in df.columns if c != LABEL])
     stages = [s for s in model.stages if isinstance(s, TripStage)]
     work = derive_keeping_rows(stages, work)
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))

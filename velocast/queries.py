@@ -373,7 +373,7 @@ def stream_score_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     model = jobs.load_or_train_duration_model(spark, _path(data_dir, "trip_history"))
 
     def score(new: DataFrame) -> DataFrame:
-        return jobs.score_keeping_rows(model, new).select(TRIP_KEY, feed_stream.FIRST_ARRIVAL, PREDICTION)
+        return jobs.score_keeping_rows(model, new, keep=[TRIP_KEY, feed_stream.FIRST_ARRIVAL])
 
     feed_stream.run_first_deliveries(_feed(spark, data_dir), output, checkpoint, score)
     return feed_stream.read_first_deliveries(spark, output).select(TRIP_KEY, feed_stream.FIRST_ARRIVAL, PREDICTION)
