@@ -76,7 +76,7 @@ def test_saved_model_scores_like_the_job_and_masks_like_a_filter(spark, sf001, s
     batch = read_trips(spark, os.path.join(sf001, "trip_batch.parquet"))
     trained = jobs.train_duration_model(history)
     path = os.path.join(scratch_dir, "model")
-    jobs.save_model(trained.model, path)
+    jobs.save_model(spark, trained.model, path)
     loaded = PipelineModel.load(path)
     masked = jobs.score_with_saved_model(loaded, batch)
     filtered = loaded.transform(batch.drop("duration_sec")).select("trip_id", PREDICTION)

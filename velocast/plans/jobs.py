@@ -10,6 +10,7 @@ score, never a positional match). The fitted preparation, assembler and regresso
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -31,11 +32,12 @@ from velocast.plans.modeling import (
 )
 from velocast.plans.preparation import fit_preparation
 from velocast.schema import LABEL, TRIP_FIELDS, TRIP_KEY
-from velocast.session import dataset_key, job_path
+from velocast.session import dataset_key, job_path, path_exists
 from velocast.sources.csv_files import read_trips_csv, write_trips_csv
 from velocast.sources.tables import read_trips
 
 SCORED_SCHEMA = T.StructType(TRIP_FIELDS + [T.StructField(PREDICTION, T.DoubleType())])
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -74,10 +76,10 @@ def duration_model_path(spark: SparkSession, history_path: str) -> str:
     return job_path(spark, "models", "trip_duration", dataset_key(history_path))
 
 
-def save_model(model: PipelineModel, path: str, metrics: Row | None = None) -> None:
+def save_model(spark: SparkSession, model: PipelineModel, path: str, metrics: Row | None = None) -> None:
+    """Saves the fitted pipeline, and its held-out metrics as JSON beside it."""
     model.write().overwrite().save(path)
     if metrics is not None:
-        spark = SparkSession.getActiveSession()
         payload = json.dumps(metrics.asDict())
         spark.createDataFrame([(payload,)], "metrics string").coalesce(1).write.mode("overwrite").text(
             f"{path}_metrics"
@@ -87,14 +89,10 @@ def save_model(model: PipelineModel, path: str, metrics: Row | None = None) -> N
 def load_or_train_duration_model(spark: SparkSession, history_path: str) -> PipelineModel:
     """The saved model for this history; trained and saved first if there is none."""
     path = duration_model_path(spark, history_path)
-    try:
-        return PipelineModel.load(path)
-    except Exception as missing:  # no saved model yet
-        if "does not exist" not in str(missing) and "PATH_NOT_FOUND" not in str(missing):
-            raise
-    history = read_trips(spark, history_path)
-    trained = train_duration_model(history)
-    save_model(trained.model, path, held_out_metrics(trained.model, history))
+    if not path_exists(spark, path):
+        history = read_trips(spark, history_path)
+        trained = train_duration_model(history)
+        save_model(spark, trained.model, path, held_out_metrics(trained.model, history))
     return PipelineModel.load(path)
 
 
@@ -124,8 +122,9 @@ def predict_trip_durations_job(
     batch = read_trips(spark, batch_path)
     trained = train_duration_model(history)
     metrics = held_out_metrics(trained.model, history)
+    log.info("held-out n=%s rmse=%.3f r2=%.6f", metrics["n"], metrics["rmse"] or float("nan"), metrics["r2"] or float("nan"))
     model_path = model_path or duration_model_path(spark, history_path)
-    save_model(trained.model, model_path, metrics)
+    save_model(spark, trained.model, model_path, metrics)
     scored = score_keeping_rows(PipelineModel.load(model_path), batch)
     write_trips_csv(scored, output_path, mode)
     return DurationJobResult(read_trips_csv(spark, output_path, SCORED_SCHEMA), metrics, model_path, output_path)

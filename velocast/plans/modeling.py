@@ -25,6 +25,7 @@ from velocast.operators.projection import numeric_feature_columns
 from velocast.plans.preparation import KEEP_FLAG, derive_keeping_rows
 from velocast.plans.stages import TripStage
 from velocast.schema import END_TIME_FEATURES, LABEL
+from velocast.session import ensure_checkpoint_dir
 
 FEATURES = "features"
 PREDICTION = "prediction"
@@ -94,8 +95,11 @@ def fit_regressor(kind: str, train: DataFrame, seed: int = SEED):
     """Fits on an assembled (features, label) frame, cached only while fitting.
 
     Tree learners read their input several times (split sampling, binning); caching the
-    narrow two-column frame avoids recomputing the preparation for each pass.
+    narrow two-column frame avoids recomputing the preparation for each pass. Boosting
+    checkpoints its growing lineage to the session's reliable checkpoint folder every
+    10 rounds, so a lost executor costs at most those rounds.
     """
+    ensure_checkpoint_dir(train.sparkSession)
     narrow = training_frame(train).persist()
     try:
         return regressor(kind, seed).fit(narrow)
