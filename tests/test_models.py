@@ -4,12 +4,11 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from velocast import queries as q
 from velocast.operators.alignment import attach_predictions
-from velocast.plans import jobs
+from velocast.plans import jobs, store
 from velocast.plans.modeling import PREDICTION, features_as_array
 from velocast.sources.tables import read_trips
 
@@ -75,9 +74,12 @@ def test_saved_model_scores_like_the_job_and_masks_like_a_filter(spark, sf001, s
     history = read_trips(spark, os.path.join(sf001, "trip_history.parquet"))
     batch = read_trips(spark, os.path.join(sf001, "trip_batch.parquet"))
     trained = jobs.train_duration_model(history)
-    path = os.path.join(scratch_dir, "model")
-    jobs.save_model(spark, trained.model, path)
-    loaded = PipelineModel.load(path)
+    base = os.path.join(scratch_dir, "model")
+    assert store.load_latest(spark, base) is None
+    first = store.save_version(spark, trained.model, base)
+    os.makedirs(os.path.join(base, "999999999999999-unfinished", "model"))  # an interrupted save
+    assert store.latest_version(spark, base) == first
+    loaded = store.load_latest(spark, base)
     masked = jobs.score_with_saved_model(loaded, batch)
     filtered = loaded.transform(batch.drop("duration_sec")).select("trip_id", PREDICTION)
     joined = attach_predictions(batch, filtered).select("trip_id", PREDICTION)

@@ -9,7 +9,6 @@ score, never a positional match). The fitted preparation, assembler and regresso
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass
 
@@ -32,7 +31,8 @@ from velocast.plans.modeling import (
 )
 from velocast.plans.preparation import fit_preparation
 from velocast.schema import LABEL, TRIP_FIELDS, TRIP_KEY
-from velocast.session import dataset_key, job_path, path_exists
+from velocast.plans import store
+from velocast.session import dataset_key, job_path
 from velocast.sources.csv_files import read_trips_csv, write_trips_csv
 from velocast.sources.tables import read_trips
 
@@ -72,28 +72,21 @@ def held_out_metrics(model: PipelineModel, history: DataFrame, seed: int = SEED,
 
 
 def duration_model_path(spark: SparkSession, history_path: str) -> str:
-    """Where the main job keeps the model fitted on a given history."""
+    """Where the main job keeps the model versions fitted on a given history."""
     return job_path(spark, "models", "trip_duration", dataset_key(history_path))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str, metrics: Row | None = None) -> None:
-    """Saves the fitted pipeline, and its held-out metrics as JSON beside it."""
-    model.write().overwrite().save(path)
-    if metrics is not None:
-        payload = json.dumps(metrics.asDict())
-        spark.createDataFrame([(payload,)], "metrics string").coalesce(1).write.mode("overwrite").text(
-            f"{path}_metrics"
-        )
-
-
 def load_or_train_duration_model(spark: SparkSession, history_path: str) -> PipelineModel:
-    """The saved model for this history; trained and saved first if there is none."""
-    path = duration_model_path(spark, history_path)
-    if not path_exists(spark, path):
+    """The newest saved model for this history; trained and saved first if there is none."""
+    base = duration_model_path(spark, history_path)
+    model = store.load_latest(spark, base)
+    if model is None:
         history = read_trips(spark, history_path)
         trained = train_duration_model(history)
-        save_model(spark, trained.model, path, held_out_metrics(trained.model, history))
-    return PipelineModel.load(path)
+        model = store.load_version(
+            store.save_version(spark, trained.model, base, held_out_metrics(trained.model, history))
+        )
+    return model
 
 
 @dataclass
@@ -109,7 +102,7 @@ def predict_trip_durations_job(
     history_path: str,
     batch_path: str,
     output_path: str,
-    model_path: str | None = None,
+    model_base: str | None = None,
     mode: str = "errorifexists",
 ) -> DurationJobResult:
     """Train on the history, report held-out error, save the model, score and write the batch.
@@ -123,9 +116,8 @@ def predict_trip_durations_job(
     trained = train_duration_model(history)
     metrics = held_out_metrics(trained.model, history)
     log.info("held-out n=%s rmse=%.3f r2=%.6f", metrics["n"], metrics["rmse"] or float("nan"), metrics["r2"] or float("nan"))
-    model_path = model_path or duration_model_path(spark, history_path)
-    save_model(spark, trained.model, model_path, metrics)
-    scored = score_keeping_rows(PipelineModel.load(model_path), batch)
+    model_path = store.save_version(spark, trained.model, model_base or duration_model_path(spark, history_path), metrics)
+    scored = score_keeping_rows(store.load_version(model_path), batch)
     write_trips_csv(scored, output_path, mode)
     return DurationJobResult(read_trips_csv(spark, output_path, SCORED_SCHEMA), metrics, model_path, output_path)
 

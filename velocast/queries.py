@@ -16,7 +16,7 @@ from velocast.functions.calendar import date_part_columns, day_part_columns, wee
 from velocast.functions.geodesic import geodesic_distance_km
 from velocast.functions.rider import age_band_columns, gender_code, rider_age, user_type_code
 from velocast.operators import alignment, distances, projection, split, stats
-from velocast.plans import jobs
+from velocast.plans import jobs, store
 from velocast.plans.modeling import FEATURES, PREDICTION, assemble, features_as_array, model_features
 from velocast.plans.preparation import (
     fit_preparation,
@@ -26,7 +26,7 @@ from velocast.plans.preparation import (
 )
 from velocast.plans.stages import MeanImputer
 from velocast.schema import BIRTH_YEAR, COORDINATES, GENDER, LABEL, TIME_COLUMNS, TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA, USER_TYPE
-from velocast.session import dataset_key, fresh_path, job_path, path_exists
+from velocast.session import dataset_key, fresh_path, job_path
 from velocast.sources import csv_lines, exports
 from velocast.sources.csv_files import read_trips_csv, write_trips_csv
 from velocast.sources.tables import read_export_lines, read_trips, table_path
@@ -184,10 +184,11 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_preparation(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Preparation state fitted on the whole history, saved once and reused."""
     history_path = _path(data_dir, "trip_history")
-    path = job_path(spark, "models", "preparation", dataset_key(history_path))
-    if not path_exists(spark, path):
-        fit_preparation(_history(spark, data_dir)).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    base = job_path(spark, "models", "preparation", dataset_key(history_path))
+    model = store.load_latest(spark, base)
+    if model is None:
+        model = store.load_version(store.save_version(spark, fit_preparation(_history(spark, data_dir)), base))
+    return model
 
 
 def prepare_scoring_batch(spark: SparkSession, data_dir: str) -> DataFrame:
