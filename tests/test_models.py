@@ -111,3 +111,11 @@ def test_main_job_output(spark, sf001):
     b = dict((r.trip_id, r.prediction) for r in again.collect())
     assert a.keys() == b.keys()
     assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_feature_importance_ranks_every_feature(spark, sf0001):
+    out = q.feature_importance(spark, sf0001).orderBy("position").collect()
+    assert len(out) == 23
+    assert abs(sum(r.importance for r in out) - 1.0) < 1e-9
+    assert sorted(r["rank"] for r in out) == list(range(1, 24))
+    assert all(r.importance >= 0 for r in out)

@@ -190,3 +190,17 @@ def preview_predictions(assembled: DataFrame, n: int = 5, kind: str = "gbt", see
         .select(TRIP_KEY, LABEL, PREDICTION, FEATURES)
         .orderBy(TRIP_KEY)
     )
+
+
+def feature_importances(assembled: DataFrame, features: list[str], kind: str = "gbt", seed: int = SEED) -> DataFrame:
+    """Each feature's share of the fitted tree model's total impurity reduction.
+
+    The model is fitted on training rows only; importances sum to 1. ``rank`` is 1 for
+    the most important feature, ties broken by feature order.
+    """
+    model = fit_regressor(kind, assembled.where("is_train"), seed)
+    weights = model.featureImportances.toArray().tolist()
+    order = sorted(range(len(features)), key=lambda i: (-weights[i], i))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    rows = [(i, features[i], float(weights[i]), rank[i]) for i in range(len(features))]
+    return assembled.sparkSession.createDataFrame(rows, "position int, column_name string, importance double, rank int")

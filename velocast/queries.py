@@ -255,6 +255,13 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.compare_regressors(_assembled(spark, data_dir))
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the 23 features contributes to the boosted duration model."""
+    history = _history(spark, data_dir)
+    features = model_features(schema_only_preparation().transform(history).schema)
+    return jobs.feature_importances(jobs.assembled_history(history), features, "gbt")
+
+
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five held-out rows with the smallest trip_id: label, prediction and features."""
     preview = jobs.preview_predictions(_assembled(spark, data_dir))
