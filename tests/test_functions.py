@@ -183,3 +183,18 @@ def test_geodesic_invalid_and_symmetry(spark):
     out = [r[0] for r in df.select(geodesic_distance_km("a", "b", "c", "d")).collect()]
     assert out[:4] == [None, None, None, None]
     assert abs(out[4] - 7.611168316) < 1e-6
+
+
+def test_large_dictionary_uses_a_lookup_join(spark):
+    from velocast.plans import stages
+
+    labels = [f"label-{i:04d}" for i in range(stages.CASE_LABEL_LIMIT + 50)]
+    df = spark.createDataFrame([(lb,) for lb in labels] + [(labels[3],), (None,), ("unknown",)], "g string")
+    model = LabelIndexer(inputCol="g", outputCol="gi").fit(df)
+    assert model.getLabels()[0] == labels[3]
+    out = model.transform(df)
+    assert "ml_attr" not in out.schema["gi"].metadata
+    got = {r.g: r.gi for r in out.collect()}
+    assert len(got) == len(labels) + 1 and got[labels[3]] == 0.0 and got[labels[0]] == 1.0
+    small = LabelIndexer(inputCol="g", outputCol="gi").fit(df.where(F.col("g") < "label-0005"))
+    assert small.transform(df).schema["gi"].metadata["ml_attr"]["type"] == "nominal"
