@@ -116,3 +116,18 @@ def test_prepared_schema_has_23_features(spark, sf0001):
     assert feats == [r.column_name for r in q.select_numeric_features(spark, sf0001).orderBy("position").collect()]
     assert len(feats) == 23 and feats[-3:] == ["member_gender_number", "station_distance", "user_type_number"]
     assert schema["station_distance"].dataType.simpleString() == "float"
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_two_pass_fit_equals_pipeline_fit(spark, data_root, dataset):
+    from velocast.plans.preparation import preparation_pipeline
+    from velocast.plans.stages import LabelIndexerModel, MeanImputerModel
+
+    df = spark.read.schema(TRIP_SCHEMA).parquet(os.path.join(data_root, dataset, "trip_history.parquet"))
+    fast, plain = fit_preparation(df), preparation_pipeline().fit(df)
+    assert [type(s) for s in fast.stages] == [type(s) for s in plain.stages]
+    for a, b in zip(fast.stages, plain.stages):
+        if isinstance(a, MeanImputerModel):
+            assert a.getMean() == b.getMean()
+        if isinstance(a, LabelIndexerModel):
+            assert a.getLabels() == b.getLabels()

@@ -57,8 +57,43 @@ def preparation_pipeline(day_in_week: str = "day_of_month") -> Pipeline:
 
 
 def fit_preparation(df: DataFrame) -> PipelineModel:
-    """Fits the birth-year mean and both label dictionaries on ``df`` (three passes)."""
-    return preparation_pipeline().fit(df)
+    """Fits the birth-year mean and both label dictionaries on ``df`` in two passes.
+
+    Gives the same model as ``preparation_pipeline().fit(df)``, which needs three: the
+    mean (over all rows) and the gender counts (over rows with a gender) come from one
+    aggregation grouped by gender, carrying each group's birth-year sum and count; the
+    user-type counts need the imputed age, so they take a second pass. Both passes are
+    partial-then-final aggregations with one row per distinct label.
+    """
+    template = preparation_pipeline().getStages()
+    by_gender = (
+        df.groupBy(F.col(GENDER).alias("label"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col(BIRTH_YEAR).cast("long")).alias("year_sum"),
+            F.count(F.col(BIRTH_YEAR)).alias("year_count"),
+        )
+        .collect()
+    )
+    year_count = sum(r["year_count"] for r in by_gender)
+    if year_count == 0:
+        raise ValueError(f"cannot impute {BIRTH_YEAR!r}: every value is null, so there is no mean")
+    mean = sum(r["year_sum"] or 0 for r in by_gender) / year_count
+    genders = sorted((r for r in by_gender if r["label"] is not None), key=lambda r: (-r["n"], r["label"]))
+    fitted = []
+    for stage in template:
+        if isinstance(stage, MeanImputer):
+            fitted.append(MeanImputerModel(inputCol=BIRTH_YEAR, mean=float(mean)))
+        elif isinstance(stage, LabelIndexer) and stage.getOrDefault(stage.inputCol) == GENDER:
+            fitted.append(
+                LabelIndexerModel(inputCol=GENDER, outputCol=stage.getOrDefault(stage.outputCol), labels=[r["label"] for r in genders])
+            )
+        elif isinstance(stage, LabelIndexer):
+            rows = PipelineModel(stages=fitted).transform(df)
+            fitted.append(stage.fit(rows))
+        else:
+            fitted.append(stage)
+    return PipelineModel(stages=fitted)
 
 
 def prepare_features(df: DataFrame) -> DataFrame:
