@@ -120,13 +120,13 @@ def test_prepared_schema_has_23_features(spark, sf0001):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_two_pass_fit_equals_pipeline_fit(spark, data_root, dataset):
-    from velocast.plans.preparation import preparation_pipeline
+    from velocast.plans.preparation import preparation_pipeline, preparation_stages
     from velocast.plans.stages import LabelIndexerModel, MeanImputerModel
 
     df = spark.read.schema(TRIP_SCHEMA).parquet(os.path.join(data_root, dataset, "trip_history.parquet"))
-    fast, plain = fit_preparation(df), preparation_pipeline().fit(df)
-    assert [type(s) for s in fast.stages] == [type(s) for s in plain.stages]
-    for a, b in zip(fast.stages, plain.stages):
+    fast, plain = preparation_stages(fit_preparation(df)), preparation_pipeline().fit(df).stages
+    assert [type(s) for s in fast] == [type(s) for s in plain]
+    for a, b in zip(fast, plain):
         if isinstance(a, MeanImputerModel):
             assert a.getMean() == b.getMean()
         if isinstance(a, LabelIndexerModel):

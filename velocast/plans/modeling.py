@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocast.operators.projection import numeric_feature_columns
-from velocast.plans.preparation import KEEP_FLAG, derive_keeping_rows
-from velocast.plans.stages import TripStage
+from velocast.plans.preparation import KEEP_FLAG, derive_keeping_rows, preparation_stages
+from velocast.plans.stages import FittedPreparation, TripStage
 from velocast.schema import END_TIME_FEATURES, LABEL
 from velocast.session import ensure_checkpoint_dir
 
@@ -120,8 +120,7 @@ def score_keeping_rows(
     """
     raw_cols = list(keep) if keep is not None else df.columns
     work = df.select(F.struct(*[F.col(c) for c in raw_cols]).alias("__raw"), *[c for c in df.columns if c != LABEL])
-    stages = [s for s in model.stages if isinstance(s, TripStage)]
-    work = derive_keeping_rows(stages, work)
+    work = derive_keeping_rows(preparation_stages(model), work)
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
     features = assembler.getInputCols()
     valid = F.col(KEEP_FLAG)
@@ -134,7 +133,7 @@ def score_keeping_rows(
     work = work.withColumn(KEEP_FLAG, valid)
     work = assembler.copy({assembler.handleInvalid: "keep"}).transform(work)
     for stage in model.stages:
-        if not isinstance(stage, (TripStage, VectorAssembler)):
+        if not isinstance(stage, (TripStage, FittedPreparation, VectorAssembler)):
             work = stage.transform(work)
     pred = F.when(F.col(KEEP_FLAG), F.col(PREDICTION)).cast("double").alias(prediction_col)
     return work.select("__raw.*", pred)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from velocast.plans.stages import (
     DateParts,
+    FittedPreparation,
     DayPartFlags,
     LabelIndexer,
     LabelIndexerModel,
@@ -93,7 +94,7 @@ def fit_preparation(df: DataFrame) -> PipelineModel:
             fitted.append(stage.fit(rows))
         else:
             fitted.append(stage)
-    return PipelineModel(stages=fitted)
+    return PipelineModel(stages=[FittedPreparation.of(fitted)])
 
 
 def prepare_features(df: DataFrame) -> DataFrame:
@@ -109,7 +110,14 @@ def prepare_with_state(model: PipelineModel, df: DataFrame, drop_label: bool = T
 
 
 def preparation_stages(model: PipelineModel) -> list[TripStage]:
-    return [s for s in model.stages if isinstance(s, TripStage)]
+    """The individual preparation steps of a fitted pipeline, in order."""
+    out = []
+    for s in model.stages:
+        if isinstance(s, FittedPreparation):
+            out.extend(s.steps())
+        elif isinstance(s, TripStage):
+            out.append(s)
+    return out
 
 
 def derive_keeping_rows(stages, df: DataFrame, keep_flag: str = KEEP_FLAG) -> DataFrame:

@@ -12,6 +12,8 @@ mask the prediction of rows a filter would have removed, which needs no join.
 
 from __future__ import annotations
 
+import json
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -275,3 +277,38 @@ class LabelIndexer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         return LabelIndexerModel(
             inputCol=name, outputCol=self.getOrDefault(self.outputCol), labels=[r["label"] for r in rows]
         )
+
+
+class FittedPreparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """All fitted preparation steps as one saveable stage.
+
+    The steps and their state are kept as one JSON param, so saving or loading the
+    preparation is a single small write or read instead of one per step. ``steps()``
+    rebuilds the individual stages, which transforms and masked scoring use.
+    """
+
+    stepSpecs = _param("stepSpecs", "JSON list of [step class, params]", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, stepSpecs=None):
+        super().__init__()
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    @classmethod
+    def of(cls, steps) -> "FittedPreparation":
+        specs = [[type(s).__name__, {p.name: s.getOrDefault(p) for p in s.params if s.isDefined(p)}] for s in steps]
+        return cls(stepSpecs=json.dumps(specs))
+
+    def steps(self) -> list[TripStage]:
+        return [_STEP_CLASSES[name](**params) for name, params in json.loads(self.getOrDefault(self.stepSpecs))]
+
+    def _transform(self, df):
+        for step in self.steps():
+            df = step.transform(df)
+        return df
+
+
+_STEP_CLASSES = {
+    c.__name__: c
+    for c in (DateParts, DayPartFlags, MeanImputerModel, RiderAgeBands, RowFilter, StationDistance, LabelIndexerModel)
+}
