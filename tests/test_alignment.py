@@ -39,3 +39,21 @@ def test_attach_predictions_matches_by_key_only(spark):
     preds = spark.createDataFrame([(3, 30.0), (2, 20.0), (3, 30.0)], "trip_id long, prediction double")
     out = alignment.attach_predictions(raw.repartition(3), preds)
     assert_same_rows(out, [(1, None, None), (2, "Male", 20.0), (3, "Female", 30.0), (3, "Female", 30.0)])
+
+
+def test_dense_positions_split_a_hot_key(spark):
+    # A made-up table where one key holds most rows.
+    df = spark.range(0, 6000).select(F.when(F.col("id") % 10 < 8, F.lit(7)).otherwise(F.col("id")).alias("k")).repartition(6)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = alignment.with_dense_position(df, ["k"], "pos")
+        hot = out.where("k = 7").select(F.spark_partition_id().alias("p")).distinct().count()
+        rows = sorted((r.pos, r.k) for r in out.collect())
+    finally:
+        spark.conf.set(key, before)
+    assert hot > 1
+    assert [p for p, _ in rows] == list(range(6000))
+    keys = [k for _, k in rows]
+    assert keys == sorted(keys)

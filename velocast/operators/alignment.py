@@ -32,10 +32,16 @@ def with_dense_position(df: DataFrame, order_by: Sequence, position_col: str = "
     broadcast table of cumulative partition sizes (one row per partition, so its size is
     bounded by the partition count) turns that into a global position. The sorted,
     tagged table is checkpointed so sizes and indexes come from one materialisation.
+
+    Rows that tie on ``order_by`` are ordered by a unique per-row tiebreaker, so a key
+    shared by a large share of the rows is split over several range partitions instead
+    of being sorted in one task.
     """
     ensure_checkpoint_dir(df.sparkSession)
     tagged = (
-        df.orderBy(*order_by)
+        df.withColumn("__tie", F.monotonically_increasing_id())
+        .orderBy(*order_by, "__tie")
+        .drop("__tie")
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
