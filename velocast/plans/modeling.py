@@ -25,7 +25,7 @@ from velocast.operators.projection import numeric_feature_columns
 from velocast.plans.preparation import KEEP_FLAG, derive_keeping_rows, preparation_stages
 from velocast.plans.stages import FittedPreparation, TripStage
 from velocast.schema import END_TIME_FEATURES, LABEL
-from velocast.session import ensure_checkpoint_dir
+from velocast.session import ensure_checkpoint_dir, spread_over_cores
 
 FEATURES = "features"
 PREDICTION = "prediction"
@@ -84,11 +84,7 @@ def training_frame(train: DataFrame) -> DataFrame:
     deterministic round-robin shuffle of the narrow rows. Inputs that already have
     enough partitions, as at cluster scale, are left as they are (no shuffle).
     """
-    narrow = train.select(FEATURES, LABEL)
-    cores = narrow.sparkSession.sparkContext.defaultParallelism
-    if narrow.rdd.getNumPartitions() < cores:
-        narrow = narrow.repartition(cores)
-    return narrow
+    return spread_over_cores(train.select(FEATURES, LABEL))
 
 
 def fit_regressor(kind: str, train: DataFrame, seed: int = SEED):
