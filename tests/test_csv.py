@@ -144,6 +144,7 @@ EDGE_LINES = [
     (7, '1,60,2023-01-01 00:00:00,,,,,,,,,,3,,,,,', "field_count"),
     (8, '99999999999,60,2023-01-01 00:00:00,,,,,,,,,,3,,,,', "good"),
     (9, '1,99999999999,2023-01-01 00:00:00,,,,,,,,,,3,,,,', "bad_value"),
+    (10, ',60,2023-01-01 00:00:00,,,,,,,,,,3,,,,', "good"),
 ]
 
 

@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 
 from velocast.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
-# One CSV field after the line start or a comma: a quoted field (quotes doubled inside)
-# or an unquoted field without commas or quotes.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"|[^,"]*+)'
+# One CSV field after its comma (the line gets a leading comma, so no match is empty and
+# an empty first field is not skipped): a quoted field (quotes doubled inside) or an
+# unquoted field without commas or quotes.
+_FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,"]*+)'
 
 # Value patterns accepted for each column type.
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -43,7 +44,7 @@ def clean_line(line: Column, line_no: Column) -> Column:
 
 def raw_fields(text: Column) -> Column:
     """The fields of a line as written (quotes still on)."""
-    return F.regexp_extract_all(text, F.lit(_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
