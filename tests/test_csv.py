@@ -247,3 +247,15 @@ def test_export_load_reruns_replace_rows(spark, lines_by_dataset, scratch_dir):
     ).select(*exports.TRIP_TABLE_COLUMNS)
     assert_same_rows(table, expected, rel=0)
     assert exports.read_quarantine(spark, quarantine).count() == csv_lines.rejected_export_lines(df).count()
+
+
+def test_csv_read_can_infer_types(spark, sf0001, scratch_dir):
+    batch = spark.read.schema(TRIP_SCHEMA).parquet(os.path.join(sf0001, "trip_batch.parquet"))
+    out = os.path.join(scratch_dir, "inferred")
+    write_trips_csv(batch, out)
+    inferred = read_trips_csv(spark, out)
+    types = dict(inferred.dtypes)
+    assert types["trip_id"] in ("int", "bigint") and types["duration_sec"] == "int"
+    assert types["start_station_latitude"] == "double" and types["user_type"] == "string"
+    assert types["start_time"].startswith("timestamp")
+    assert inferred.count() == batch.count()

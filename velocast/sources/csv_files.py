@@ -54,10 +54,17 @@ def write_trips_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> No
     df.write.mode(mode).options(**_WRITE).csv(path)
 
 
-def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads CSV files written by :func:`write_trips_csv` under an explicit schema.
+def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Reads header CSV files, such as those :func:`write_trips_csv` writes.
 
-    ``multiLine`` keeps quoted line breaks inside a value; each written file is then read
-    by one task, so read parallelism follows the number of files written.
+    With ``schema`` (the normal case) nothing is inferred and malformed rows fail the
+    read. Without it, column types are inferred from the values, which costs an extra
+    pass over the files; integer-valued columns come back as int, fractional ones as
+    double, times as timestamps, everything else as string.
+    ``multiLine`` keeps quoted line breaks inside a value; each file is then read by one
+    task, so read parallelism follows the number of files.
     """
-    return spark.read.schema(schema).options(**_READ).csv(path)
+    reader = spark.read.options(**_READ)
+    if schema is None:
+        return reader.option("inferSchema", "true").option("mode", "PERMISSIVE").csv(path)
+    return reader.schema(schema).csv(path)
