@@ -32,7 +32,7 @@ from velocast.plans.modeling import (
 from velocast.plans.preparation import fit_preparation
 from velocast.schema import LABEL, TRIP_FIELDS, TRIP_KEY
 from velocast.plans import store
-from velocast.session import dataset_key, job_path
+from velocast.session import dataset_fingerprint, job_path
 from velocast.sources.csv_files import read_trips_csv, write_trips_csv
 from velocast.sources.tables import read_trips
 
@@ -73,7 +73,7 @@ def held_out_metrics(model: PipelineModel, history: DataFrame, seed: int = SEED,
 
 def duration_model_path(spark: SparkSession, history_path: str) -> str:
     """Where the main job keeps the model versions fitted on a given history."""
-    return job_path(spark, "models", "trip_duration", dataset_key(history_path))
+    return job_path(spark, "models", "trip_duration", dataset_fingerprint(spark, history_path))
 
 
 def load_or_train_duration_model(spark: SparkSession, history_path: str) -> PipelineModel:
@@ -130,13 +130,16 @@ def score_with_saved_model(model: PipelineModel, batch: DataFrame) -> DataFrame:
 # ---- model comparison on a history prepared with its own state ------------------------
 
 
-def assembled_history(history: DataFrame, include_end_time: bool = True, seed: int = SEED) -> DataFrame:
+def assembled_history(
+    history: DataFrame, include_end_time: bool = True, seed: int = SEED, preparation: PipelineModel | None = None
+) -> DataFrame:
     """History prepared with state fitted on all its rows, assembled, with the split flag.
 
+    ``preparation`` is that fitted state if it is already at hand (it is fitted otherwise).
     Rows with a null or NaN feature are skipped. Columns: trip_id, duration_sec,
     features, is_train.
     """
-    prepared = fit_preparation(history).transform(history)
+    prepared = (preparation or fit_preparation(history)).transform(history)
     features = model_features(prepared.schema, include_end_time)
     return assemble(prepared, features).withColumn("is_train", is_train(TRIP_KEY, seed))
 

@@ -26,7 +26,7 @@ from velocast.plans.preparation import (
 )
 from velocast.plans.stages import MeanImputer
 from velocast.schema import BIRTH_YEAR, COORDINATES, GENDER, LABEL, TIME_COLUMNS, TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA, USER_TYPE
-from velocast.session import dataset_key, fresh_path, job_path
+from velocast.session import dataset_fingerprint, dataset_key, fresh_path, job_path
 from velocast.sources import csv_lines, exports
 from velocast.sources.csv_files import read_trips_csv, write_trips_csv
 from velocast.sources.tables import read_export_lines, read_trips, table_path
@@ -164,12 +164,12 @@ def describe_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every numeric and string column of the prepared history."""
-    return stats.describe_profile(prepare_with_own_state(_history(spark, data_dir)))
+    return stats.describe_profile(_prepared_history(spark, data_dir))
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each model feature with duration on the prepared history."""
-    prepared = prepare_with_own_state(_history(spark, data_dir))
+    prepared = _prepared_history(spark, data_dir)
     return stats.target_correlation(prepared, model_features(prepared.schema), LABEL)
 
 
@@ -178,13 +178,18 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history cleaned and with its 24 derived columns, state fitted on itself."""
-    return prepare_with_own_state(_history(spark, data_dir))
+    return _prepared_history(spark, data_dir)
+
+
+def _prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history prepared with its own fitted state (fitted once per version of its files)."""
+    return history_preparation(spark, data_dir).transform(_history(spark, data_dir))
 
 
 def history_preparation(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Preparation state fitted on the whole history, saved once and reused."""
+    """Preparation state fitted on the whole history, saved once per version of its files."""
     history_path = _path(data_dir, "trip_history")
-    base = job_path(spark, "models", "preparation", dataset_key(history_path))
+    base = job_path(spark, "models", "preparation", dataset_fingerprint(spark, history_path))
     model = store.load_latest(spark, base)
     if model is None:
         model = store.load_version(store.save_version(spark, fit_preparation(_history(spark, data_dir)), base))
@@ -203,7 +208,7 @@ def prepare_batch_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 features of each prepared history trip as an array, next to the label."""
-    prepared = prepare_with_own_state(_history(spark, data_dir))
+    prepared = _prepared_history(spark, data_dir)
     packed = assemble(prepared, model_features(prepared.schema))
     return packed.select(TRIP_KEY, features_as_array().alias(FEATURES), LABEL)
 
@@ -217,7 +222,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assembled(spark: SparkSession, data_dir: str, include_end_time: bool = True) -> DataFrame:
-    return jobs.assembled_history(_history(spark, data_dir), include_end_time)
+    state = history_preparation(spark, data_dir)
+    return jobs.assembled_history(_history(spark, data_dir), include_end_time, preparation=state)
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +265,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the 23 features contributes to the boosted duration model."""
     history = _history(spark, data_dir)
     features = model_features(schema_only_preparation().transform(history).schema)
-    return jobs.feature_importances(jobs.assembled_history(history), features, "gbt")
+    return jobs.feature_importances(_assembled(spark, data_dir), features, "gbt")
 
 
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,25 @@ def spread_over_cores(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def dataset_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short key that changes whenever a file under ``paths`` is added, changed or removed.
+
+    Built from a listing (file paths, sizes, modification times); no data is read. Used to
+    name fitted state so a changed input is never scored with state fitted on old data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            entries.append(f"{p}|missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
