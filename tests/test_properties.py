@@ -88,3 +88,23 @@ def test_split_sides_are_disjoint_and_complete(spark, sf001):
     assert {r.t for r in sides} == {True, False}
     share = {r.t: r["count"] for r in sides}[True] / df.count()
     assert 0.65 < share < 0.75
+
+
+# Made-up station names with characters a CSV writer can mangle.
+NAME = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\n\r\tÜ✓\\\'')), max_size=10))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(NAME, NAME, st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False))), min_size=1, max_size=15))
+def test_csv_sink_round_trips_any_text(spark, scratch_dir, rows):
+    import os
+    import uuid
+
+    from velocast.sources.csv_files import read_trips_csv, write_trips_csv
+
+    schema = "i int, start_station_name string, end_station_name string, x double"
+    df = spark.createDataFrame([(i, a, b, x) for i, (a, b, x) in enumerate(rows)], schema)
+    out = os.path.join(scratch_dir, uuid.uuid4().hex)
+    write_trips_csv(df, out)
+    back = sorted(tuple(r) for r in read_trips_csv(spark, out, df.schema).collect())
+    assert back == sorted(tuple(r) for r in df.collect())
