@@ -90,3 +90,8 @@ def test_batch_evaluation_counts_every_row(spark, sf001):
     batch = spark.read.parquet(os.path.join(sf001, "trip_batch.parquet"))
     assert row.n_scored + row.n_unscored == batch.count()
     assert row.n_scored > 0 and row.rmse > 0
+    job = q.predict_trip_durations(spark, sf001).toPandas()
+    scored = job[job["prediction"].notna()]
+    err = scored["duration_sec"].to_numpy(float) - scored["prediction"].to_numpy(float)
+    assert row.n_scored == len(scored)
+    assert np.isclose(row.rmse, np.sqrt((err**2).mean()), rtol=1e-9)

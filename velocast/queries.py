@@ -294,8 +294,14 @@ def predict_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the main job's predictions match the batch's recorded durations."""
-    scored = predict_trip_durations(spark, data_dir)
+    """How well the main job's predictions match the batch's recorded durations.
+
+    The predictions are those of the newest saved model for this history (trained and
+    saved first if there is none), scored on the batch exactly as the main job scores it;
+    the recorded duration is only passed through, never an input.
+    """
+    model = jobs.load_or_train_duration_model(spark, _path(data_dir, "trip_history"))
+    scored = jobs.score_keeping_rows(model, _batch(spark, data_dir), keep=[LABEL])
     has = F.col(PREDICTION).isNotNull()
     y = F.when(has, F.col(LABEL))
     p = F.when(has, F.col(PREDICTION))
