@@ -111,6 +111,8 @@ def test_target_correlation_skips_null_pairs_and_constants(spark):
     out = {r.column_name: r.correlation for r in stats.target_correlation(df, ["x", "c"], "y").collect()}
     assert math.isclose(out["x"], 1.0)
     assert out["c"] is None
+    empty = stats.target_correlation(df.limit(0), ["x", "c"], "y").collect()
+    assert [(r.column_name, r.correlation) for r in empty] == [("x", None), ("c", None)]
 
 
 def test_describe_profile_formats(spark):

@@ -95,16 +95,27 @@ def describe_profile(df: DataFrame) -> DataFrame:
 def target_correlation(df: DataFrame, columns: Sequence[str], target: str = "duration_sec") -> DataFrame:
     """Pearson correlation of each column with ``target`` over rows where both are non-null.
 
-    Null when fewer than two pairs remain or either side is constant over them. One
-    aggregation computes every column's co-moments.
+    Null when fewer than two pairs remain or either side is constant over them. Each row
+    is unpivoted into one (column position, x, y) cell per column and the co-moments are
+    aggregated by position: three small aggregates that stay in generated code (one wide
+    aggregation over every column would exceed the code generator's field limit), and
+    partial aggregation sends one row per column and task to the shuffle.
     """
     y = F.col(target).cast("double")
-    entries = []
-    for name in columns:
-        x = F.col(f"`{name}`").cast("double")
-        corr = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-        entries.append(F.struct(F.lit(name).alias("column_name"), corr.alias("correlation")))
-    return df.agg(F.array(*entries).alias("c")).select(F.inline("c"))
+    cells = df.select(
+        F.posexplode(F.array(*[F.col(f"`{name}`").cast("double") for name in columns])).alias("pos", "x"),
+        y.alias("y"),
+    )
+    corr = F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x")))
+    names = F.array(*[F.lit(name) for name in columns])
+    per_position = cells.groupBy("pos").agg(corr.alias("correlation"))
+    # Every column gets a row, even over an empty table (one row per column, a bounded size).
+    positions = df.sparkSession.range(len(columns)).select(F.col("id").cast("int").alias("pos"))
+    return (
+        positions.join(F.broadcast(per_position), "pos", "left")
+        .orderBy("pos")
+        .select(F.element_at(names, F.col("pos") + 1).alias("column_name"), "correlation")
+    )
 
 
 def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
