@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.llm.tokenizing import WordMemory, has_rare_space, load_tokenizer, tokenizer_json
+from velocast.llm.tokenizing import WordMemory, has_rare_space, load_tokenizer, tokenizer_json, word_memory
 
 _SLICE = 512
 #: Marks a word that starts its text; the others carry the space or line break before them.
@@ -124,7 +124,7 @@ def count_tokens(
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, memory = load_tokenizer(content.value), WordMemory()
+        tokenizer, memory = load_tokenizer(content.value), word_memory(content.value, "counts")
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
                 part = batch.slice(at, _SLICE)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.llm.tokenizing import WordMemory, has_rare_space, load_tokenizer, tokenizer_json
+from velocast.llm.tokenizing import WordMemory, has_rare_space, load_tokenizer, tokenizer_json, word_memory
 from velocast.session import fresh_path
 
 BLOCK_IDS = 1 << 20
@@ -39,13 +39,13 @@ _PRINTABLE = re.compile(r"[!-~]+")
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
-def _word_encoder(tokenizer):
+def _word_encoder(tokenizer, pieces: WordMemory):
     """Encodes words without white space; the bytes of their ids as 32-bit numbers.
 
     Printable ASCII words are cut here by the tokenizer file's own pattern, so that "word," and
     "word" share the work; all others go through the library whole.
     """
-    model, pieces = tokenizer.model, WordMemory()
+    model = tokenizer.model
 
     def piece_ids(piece: str) -> bytes:
         if (ids := pieces.get(piece)) is None:
@@ -186,8 +186,8 @@ def write_tokens(
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, memory = load_tokenizer(content.value), WordMemory()
-        encode, first_rule = _word_encoder(tokenizer), tokenizer.get_vocab_size()
+        tokenizer, memory = load_tokenizer(content.value), word_memory(content.value, "ids")
+        encode, first_rule = _word_encoder(tokenizer, word_memory(content.value, "pieces")), tokenizer.get_vocab_size()
         shard, block, start = TaskContext.get().partitionId(), 0, 0
         names, parts, size = [], [], 0
 

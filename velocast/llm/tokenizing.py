@@ -7,7 +7,7 @@ import re
 from functools import lru_cache
 
 #: Words that a Python worker remembers; when full, it starts afresh.
-MEMORY = 400_000
+MEMORY = 800_000
 
 #: White space on which the tokenizers' own patterns and Python may disagree, and its neighbours.
 _RARE = [0x0B, 0x0C, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -43,3 +43,9 @@ class WordMemory(dict):
             self.clear()
         new = [w for w in words if w not in self]
         self.update(zip(new, encode(new), strict=True))
+
+
+@lru_cache(maxsize=4)
+def word_memory(content: str, use: str) -> WordMemory:
+    """The memory that all tasks of a Python worker share for one tokenizer and ``use``."""
+    return WordMemory()
