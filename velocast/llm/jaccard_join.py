@@ -103,7 +103,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         id_type = batch.schema.field(0).type
         for start, end in slices(batch.column(1)):
             sets = shingle_sets(batch.column(1).slice(start, end - start))
-            names = [int(mix(s + np.uint64(7)).sum(dtype=np.uint64).view(np.int64)) for s in sets]
+            names = [_set_name(s) for s in sets]
             yield rows(batch.column(0).slice(start, end - start), [len(s) for s in sets], names, map(bitmap, sets), [None] * len(sets))
             for name, shingles in zip(names, sets, strict=True):
                 if name not in seen:
@@ -133,7 +133,7 @@ def _prefixes(common) -> callable:
                 keys, firsts, names, sizes = [], [], [], []
                 for shingles in shingle_sets(batch.column(0).slice(start, end - start)):
                     n = len(shingles)
-                    name = int(mix(shingles + np.uint64(7)).sum(dtype=np.uint64).view(np.int64))
+                    name = _set_name(shingles)
                     if not n or name in seen:
                         continue
                     seen.add(name)
@@ -234,25 +234,35 @@ def _mixed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in tile(held)], pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs whose sets are similar, by exact intersection."""
-    for batch in batches:
-        kept = np.zeros(batch.num_rows, bool)
-        for i in range(batch.num_rows):
-            a, b = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in (2, 3))
-            both = np.sort(np.concatenate([a, b]))
-            kept[i] = _similar(int((both[1:] == both[:-1]).sum()), len(a), len(b))
-        yield pa.RecordBatch.from_arrays([c.filter(pa.array(kept)) for c in batch.columns[:2]], names=["a", "b"])
+def _set_name(shingles: np.ndarray) -> int:
+    """A hash of a set as a whole."""
+    return int(mix(shingles + np.uint64(7)).sum(dtype=np.uint64).view(np.int64))
 
 
-def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps the pairs whose sets are similar, by exact intersection of sorted arrays."""
     for batch in batches:
+        kept: list[bool] = []
+        for start, end in slices(batch.column(2)):
+            sides = [shingle_sets(batch.column(c).slice(start, end - start)) for c in (2, 3)]
+            for a, b in zip(*sides, strict=True):
+                both = np.sort(np.concatenate([a, b]))
+                kept.append(_similar(int((both[1:] == both[:-1]).sum()), len(a), len(b)))
+        yield pa.RecordBatch.from_arrays([c.filter(pa.array(kept, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
+
+
+def _texts_of_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drops texts of another set, and repeated ones, which come together: ids may repeat."""
+    last = None
+    for batch in batches:
+        kept: list[bool] = []
+        names = batch.column(0).to_pylist()
         for start, end in slices(batch.column(1)):
-            sets = shingle_sets(batch.column(1).slice(start, end - start))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, end - start), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["set", "shingles"],
-            )
+            for shingles in shingle_sets(batch.column(1).slice(start, end - start)):
+                name = names[len(kept)]
+                kept.append(name != last and _set_name(shingles) == name)
+                last = name if kept[-1] else last
+        yield batch.filter(pa.array(kept, pa.bool_()))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -306,18 +316,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = tiles.where(F.col("key").isNotNull()).select("key", F.col("a").alias("set"), F.col("size").alias("n"))
     pairs = _allowed(tiles.where(F.col("key").isNull()).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")), classes)
     pairs = materialize(pairs, "shingle_pairs")
-    # Shingle arrays of the documents that any comparison may need.
+    # Texts of the documents that any comparison may need; they take less room than their shingles.
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).union(members.select("set")).distinct()
-    arrays = materialize(
+    compared = materialize(
         texts.join(needed.join(classes, "set").select("set", "doc_id"), "doc_id")
         .select("set", "text")
-        .mapInArrow(_arrays, "set long, shingles binary")
-        .dropDuplicates(["set"]),
-        "shingle_arrays",
+        .mapInArrow(_texts_of_sets, "set long, text string"),
+        "compared_texts",
     )
 
     def links(candidates: DataFrame, name: str) -> DataFrame:
-        a, b = (arrays.select(F.col("set").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+        a, b = (compared.select(F.col("set").alias(c), F.col("text").alias(f"of_{c}")) for c in "ab")
         return materialize(
             candidates.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(_links, "a long, b long"), name
         )
