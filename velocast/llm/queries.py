@@ -13,8 +13,10 @@ from velocast.llm.decontamination import find_benchmark_text
 from velocast.llm.jaccard_join import near_duplicates
 from velocast.llm.mixing import mix_sources
 from velocast.llm.quality_rules import judge_quality
+from velocast.llm.substring_dedup import remove_repeated_strings
 from velocast.llm.token_counts import count_tokens
 from velocast.llm.token_output import read_tokens, write_tokens
+from velocast.llm.toxicity import score_toxicity
 
 TOKEN_LIMIT = 512
 
@@ -70,3 +72,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-copies that each document belongs to."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids is held out from learning, to measure it."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    known = _table(spark, folder, "labels").where(fold != 1)
+    return score_toxicity(_table(spark, folder, "documents"), known).select(
+        "doc_id", (fold == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "log_ratio"
+    )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without its 200-byte strings that occur elsewhere."""
+    return remove_repeated_strings(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

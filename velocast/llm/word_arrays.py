@@ -35,6 +35,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+def byte_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash's base and of its inverse."""
+    return _powers(_room(n))
+
+
 def byte_codes(separators: bytes) -> np.ndarray:
     """A 64-bit code per byte, equal for A-Z and a-z; 0 for separators."""
     codes = mix(np.arange(1, 257, dtype=np.uint64))
