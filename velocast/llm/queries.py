@@ -6,12 +6,14 @@ and returns one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm.decontamination import find_benchmark_text
 from velocast.llm.jaccard_join import near_duplicates
+from velocast.llm.line_dedup import remove_repeated_lines
 from velocast.llm.mixing import mix_sources
+from velocast.llm.quality_classifier import score_quality
 from velocast.llm.quality_rules import judge_quality
 from velocast.llm.substring_dedup import remove_repeated_strings
 from velocast.llm.token_counts import count_tokens
@@ -74,12 +76,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"))
 
 
+def _fold() -> Column:
+    """A third of all ids, by their number 0 to 2; labels of fold 1 are held out from learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the ids is held out from learning, to measure it."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
-    known = _table(spark, folder, "labels").where(fold != 1)
+    known = _table(spark, folder, "labels").where(_fold() != 1)
     return score_toxicity(_table(spark, folder, "documents"), known).select(
-        "doc_id", (fold == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "log_ratio"
+        "doc_id", (_fold() == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "log_ratio"
     )
 
 
@@ -88,3 +94,15 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_strings(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ids."""
+    known = _table(spark, folder, "labels").where(_fold() != 1)
+    scored = score_quality(_table(spark, folder, "documents"), known)
+    return scored.withColumns({"held_out": _fold() == 1, "kept": F.col("score") >= 0.5})
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that appeared before it or earlier in it."""
+    return remove_repeated_lines(_table(spark, folder, "documents"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velocast.llm.logistic import fit_logistic
 from velocast.llm.word_arrays import BY_PUNCTUATION, cut_words, slices
 
 #: Labelled documents per class that the models learn from; they are chosen by a hash of the id.
@@ -25,7 +26,13 @@ STEM_BYTES = 4
 #: Stems and words are counted in so many slots each, which bounds the models' size.
 SLOT_BITS = 18
 _SLOTS = 1 << SLOT_BITS
-DISCOUNT = 0.75
+#: Taken off every count and given to the shared counts.
+DISCOUNT = 1.0
+#: Weight of the shared counts besides, as a multiple of a class's own.
+PRIOR = 3.0
+#: Log ratios up to this far from 0 count as 0, others by what exceeds it: languages and topics are
+#: never spread over the classes quite evenly, and their everyday words would add up.
+MARGIN = 0.7
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,28 +110,20 @@ class ClassModels:
         out = []
         for label in (0, 1):
             n_stem, n_word, total = self.stem[label][stem], self.word[label][word], self.totals[label]
+            kinds, stem_kinds = self.kinds[label][stem], self.stem_kinds[label]
             if own and own[0] == label:
                 n_stem, n_word, total = n_stem - own[1], n_word - own[2], total - len(stem)
-            by_stem = np.maximum(n_stem - DISCOUNT, 0) + DISCOUNT * self.stem_kinds[label] * self.stem_shared[stem]
-            kinds = np.maximum(self.kinds[label][stem], 1)
-            by_word = np.maximum(n_word - DISCOUNT, 0) + DISCOUNT * kinds * shared
-            by_word = np.where(n_stem > 0, by_word / np.maximum(n_stem, 1), shared)
-            out.append(np.log(by_stem / max(total, 1.0)) + np.log(by_word))
-        return out[1] - out[0]
-
-
-def _calibrate(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, both classes weighing the same."""
-    if len(set(toxic)) < 2:
-        return 1.0, 0.0
-    weight = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
-    data, beta = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(data @ beta, -30, 30)))
-        slope = data.T @ (weight * (toxic - p)) - 1e-5 * beta
-        curve = (data * (weight * p * (1 - p))[:, None]).T @ data + 1e-5 * np.eye(2)
-        beta = beta + np.clip(np.linalg.solve(curve, slope), -20, 20)
-    return float(beta[0]), float(beta[1])
+                # Stems and words that only this text has are no kinds without it.
+                _, place = np.unique(stem, return_inverse=True)
+                kinds = kinds - np.bincount(place, (n_word <= 0) / own[2])[place]
+                stem_kinds = stem_kinds - ((n_stem <= 0) / own[1]).sum()
+            n_stem = np.maximum(n_stem, 1e-3)
+            n_word = np.minimum(n_word, n_stem)  # words of other stems may share its slot
+            by_stem = np.maximum(n_stem - DISCOUNT, 0) + (DISCOUNT * stem_kinds + PRIOR * total) * self.stem_shared[stem]
+            by_word = np.maximum(n_word - DISCOUNT, 0) + (DISCOUNT * np.clip(kinds, np.minimum(n_stem, 1), n_stem) + PRIOR * n_stem) * shared
+            out.append(np.log(by_stem / total) + np.log(by_word / n_stem))
+        ratio = out[1] - out[0]
+        return np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN, 0)
 
 
 def score_toxicity(
@@ -140,10 +139,13 @@ def score_toxicity(
     sent = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).dropna().distinct()
-    chosen = None
-    for label in (0, 1):
-        own = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCS)
-        chosen = own if chosen is None else chosen.union(own)
+    # Both classes learn from equally many texts, so that discounts weigh the same in both.
+    rows = [known.where(F.col("label") == label).limit(TRAIN_DOCS).count() for label in (0, 1)]
+    size = min(rows) or max(rows)
+    ordinary, toxic = (
+        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for label in (0, 1)
+    )
+    chosen = ordinary.union(toxic)
     training = texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
     classes = (
         training.mapInArrow(_class_counts, "slot long, stem_0 long, stem_1 long, word_0 long, word_1 long, parent long")
@@ -173,7 +175,8 @@ def score_toxicity(
             yield pa.RecordBatch.from_arrays([pa.array(ratios, pa.float64()), batch.column(1)], names=["ratio", "label"])
 
     held = training.mapInArrow(left_out, "ratio double, label int").toPandas()
-    slope, offset = _calibrate(held["ratio"].to_numpy(), held["label"].to_numpy())
+    # Ratios per word are small; in hundredths, the ridge hardly weighs on them.
+    slope, offset = fit_logistic(100 * held[["ratio"]].to_numpy(), held["label"].to_numpy()).tolist()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,4 +188,4 @@ def score_toxicity(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(ratios))], names=["doc_id", "log_ratio"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("log_ratio", T.DoubleType())])
-    return texts.mapInArrow(score, schema).withColumn("score", 1 / (1 + F.exp(-(slope * F.col("log_ratio") + offset))))
+    return texts.mapInArrow(score, schema).withColumn("score", 1 / (1 + F.exp(-(100 * slope * F.col("log_ratio") + offset))))
