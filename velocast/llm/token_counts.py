@@ -72,7 +72,9 @@ def _by_library(tokenizer, text: str) -> tuple[np.ndarray, np.ndarray]:
     ends, counts = ends[last], last + 1
     if len(ends) and ends[-1] != len(text):
         ends[-1] = len(text)
-    return ends, counts
+    # White space at the end of a text is cut otherwise than before a word, so no prefix ends in it.
+    solid = [e == len(text) or not text[e - 1].isspace() for e in ends.tolist()]
+    return ends[solid], counts[solid]
 
 
 def _count_slice(texts: list[str], tokenizer, memory: WordMemory) -> tuple[list[np.ndarray], list[np.ndarray]]:
