@@ -28,6 +28,7 @@ from velocast.plans.modeling import (
     feature_assembler,
     fit_regressor,
     model_features,
+    model_settings,
     score_keeping_rows,
 )
 from velocast.plans.preparation import fit_preparation
@@ -72,8 +73,8 @@ def held_out_metrics(model: PipelineModel, history: DataFrame, seed: int = SEED,
 
 
 def duration_model_path(spark: SparkSession, history_path: str) -> str:
-    """Where the main job keeps the model versions fitted on a given history."""
-    return job_path(spark, "models", "trip_duration", dataset_fingerprint(spark, history_path))
+    """Where the main job keeps the model versions fitted on a given history with these settings."""
+    return job_path(spark, "models", "trip_duration", f"{dataset_fingerprint(spark, history_path)}-{model_settings()}")
 
 
 def load_or_train_duration_model(spark: SparkSession, history_path: str) -> PipelineModel:

@@ -1,11 +1,12 @@
 """Duration regressors on the prepared trip table.
 
 All four learners are MLlib estimators with MLlib's default settings apart from 15
-boosting rounds, and explicit seeds so results repeat.
+boosting rounds and a minimum leaf size, with explicit seeds so results repeat.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -24,12 +25,18 @@ from pyspark.sql import types as T
 from velocast.operators.projection import numeric_feature_columns
 from velocast.plans.preparation import KEEP_FLAG, derive_keeping_rows, preparation_stages
 from velocast.plans.stages import FittedPreparation, TripStage
-from velocast.schema import END_TIME_FEATURES, LABEL
-from velocast.session import ensure_checkpoint_dir, spread_over_cores
+from velocast.schema import END_TIME_FEATURES, LABEL, TRIP_KEY
+from velocast.session import ensure_checkpoint_dir
 
 FEATURES = "features"
 PREDICTION = "prediction"
 SEED = 42
+#: Rows in a leaf of any tree, at least: a few multi-day trips would otherwise get leaves of their own,
+#: which cost more on unseen trips than they explain.
+MIN_LEAF_ROWS = 50
+#: Partitions of the training frame. Tree learners sample split candidates per partition, so a fixed
+#: number makes a model the same on every machine; raise it along with the training data.
+TRAIN_PARTITIONS = 16
 MODEL_KINDS = ("linear", "decision_tree", "random_forest", "gbt")
 
 
@@ -59,7 +66,9 @@ def regressor(kind: str, seed: int = SEED, label: str = LABEL):
     if kind == "linear":
         return LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, **common)
     if kind == "decision_tree":
-        return DecisionTreeRegressor(maxDepth=5, maxBins=32, impurity="variance", seed=seed, **common)
+        return DecisionTreeRegressor(
+            maxDepth=5, maxBins=32, impurity="variance", minInstancesPerNode=MIN_LEAF_ROWS, seed=seed, **common
+        )
     if kind == "random_forest":
         return RandomForestRegressor(
             numTrees=20,
@@ -68,23 +77,43 @@ def regressor(kind: str, seed: int = SEED, label: str = LABEL):
             impurity="variance",
             featureSubsetStrategy="onethird",
             bootstrap=True,
+            minInstancesPerNode=MIN_LEAF_ROWS,
             seed=seed,
             **common,
         )
     if kind == "gbt":
-        return GBTRegressor(maxIter=15, maxDepth=5, stepSize=0.1, lossType="squared", maxBins=32, seed=seed, **common)
+        return GBTRegressor(
+            maxIter=15,
+            maxDepth=5,
+            stepSize=0.1,
+            lossType="squared",
+            maxBins=32,
+            minInstancesPerNode=MIN_LEAF_ROWS,
+            seed=seed,
+            **common,
+        )
     raise ValueError(f"unknown model kind {kind!r}; expected one of {MODEL_KINDS}")
 
 
-def training_frame(train: DataFrame) -> DataFrame:
-    """The narrow (features, label) frame, spread over at least every available core.
+def model_settings(kind: str = "gbt") -> str:
+    """A short key of everything but the data that a saved model depends on."""
+    model = regressor(kind)
+    settings = sorted(f"{p.name}={v}" for p, v in model.extractParamMap().items())
+    return hashlib.sha1("\n".join([*settings, f"partitions={TRAIN_PARTITIONS}"]).encode()).hexdigest()[:12]
+
+
+def training_frame(train: DataFrame, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
+    """The narrow (features, label) frame in a layout that depends on the trips alone.
 
-    Learners iterate over this frame many times (one pass per tree level). A small input
-    read from few files has fewer partitions than cores; it is then spread by a
-    deterministic round-robin shuffle of the narrow rows. Inputs that already have
-    enough partitions, as at cluster scale, are left as they are (no shuffle).
+    Rows are dealt out by a hash of the trip key and sorted by it, whatever files, partitions or
+    cores they come from. Only the narrow rows are shuffled, once, before the many passes over them.
     """
-    return spread_over_cores(train.select(FEATURES, LABEL))
+    return (
+        train.select(TRIP_KEY, FEATURES, LABEL)
+        .repartition(partitions, TRIP_KEY)
+        .sortWithinPartitions(TRIP_KEY, LABEL)
+        .select(FEATURES, LABEL)
+    )
 
 
 def fit_regressor(kind: str, train: DataFrame, seed: int = SEED):

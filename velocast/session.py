@@ -80,19 +80,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def spread_over_cores(df):
-    """``df`` spread over at least every available core, for CPU-heavy row work.
-
-    A small input read from few files has fewer partitions than cores; it is then
-    redistributed by a deterministic round-robin shuffle. Inputs with enough
-    partitions, as at cluster scale, are returned unchanged (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def dataset_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short key that changes whenever a file under ``paths`` is added, changed or removed.
 
