@@ -259,3 +259,31 @@ def test_csv_read_can_infer_types(spark, sf0001, scratch_dir):
     assert types["start_station_latitude"] == "double" and types["user_type"] == "string"
     assert types["start_time"].startswith("timestamp")
     assert inferred.count() == batch.count()
+
+
+def test_reload_replaces_all_that_a_file_wrote(spark, scratch_dir):
+    """A corrected file moves a trip to another month and repairs a bad line (made-up lines)."""
+    header = ",".join(TRIP_COLUMNS)
+
+    def trip(trip_id, month, gender="Male"):
+        fields = [""] * len(TRIP_COLUMNS)
+        values = {"trip_id": trip_id, "duration_sec": 60, "start_time": f"2023-{month}-01 08:00:00.0000", "bike_id": 1}
+        for name, value in {**values, "end_time": f"2023-{month}-01 08:01:00.0000", "member_gender": gender}.items():
+            fields[TRIP_COLUMNS.index(name)] = str(value)
+        return ",".join(fields)
+
+    def load(lines):
+        rows = [("a.csv", i + 1, line) for i, line in enumerate([header, *lines])]
+        exports.load_trip_exports(spark.createDataFrame(rows, "file_name string, line_no long, line string"), trips, bad)
+        found = exports.read_trip_table(spark, trips).collect()
+        return {(r.trip_id, r.start_time.month) for r in found}, len(found), exports.read_quarantine(spark, bad).count()
+
+    trips, bad = f"{scratch_dir}/trips", f"{scratch_dir}/quarantine"
+    assert load([trip(1, "01"), "damaged,line"]) == ({(1, 1)}, 1, 1)
+    assert load([trip(1, "02"), trip(2, "01")]) == ({(1, 2), (2, 1)}, 2, 0)
+
+
+def test_header_only_file_has_string_columns(spark):
+    rows = [("empty.csv", 1, ",".join(TRIP_COLUMNS))]
+    found = csv_lines.infer_export_schema(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert [(r.column_name, r.inferred_type) for r in found.collect()] == [(c, "string") for c in TRIP_COLUMNS]

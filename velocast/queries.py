@@ -340,7 +340,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_trip_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the exports into a month-partitioned trip table (reruns replace) and reads it."""
     lines_path = _path(data_dir, "trip_export_lines")
-    base = job_path(spark, "trip_exports", dataset_key(lines_path))
+    base = job_path(spark, "trip_exports", dataset_fingerprint(spark, lines_path))
     loaded = exports.load_trip_exports(read_export_lines(spark, lines_path), f"{base}/trips", f"{base}/quarantine")
     return exports.read_trip_table(spark, loaded.trips_path)
 

@@ -149,7 +149,8 @@ _INT_RANGE = (-(2**31), 2**31 - 1)
 
 def infer_export_schema(lines: DataFrame) -> DataFrame:
     """Per file and header column, the first of int, bigint, double, timestamp that
-    parses every non-empty value of that column in that file, else string.
+    parses every non-empty value of that column in that file, else string. A file that holds
+    nothing but its header has strings only.
 
     Every line with exactly 17 fields counts, good or not. One grouped aggregation per
     file, with partial aggregation on each task, so a very large file is not a hot task.
@@ -168,11 +169,11 @@ def infer_export_schema(lines: DataFrame) -> DataFrame:
         }
         for kind, ok in checks.items():
             aggs.append(F.bool_and(F.when(counted & v.isNotNull(), F.coalesce(ok, F.lit(False)))).alias(f"{name}__{kind}"))
-    per_file = rows.groupBy("file_name").agg(*aggs, F.count(F.when(counted, 1)).alias("__lines"))
+    per_file = rows.groupBy("file_name").agg(*aggs)
     entries = []
     for name in TRIP_COLUMNS:
         inferred = F.lit("string")
         for kind in ("timestamp", "double", "bigint", "int"):
             inferred = F.when(F.col(f"{name}__{kind}") == F.lit(True), F.lit(kind)).otherwise(inferred)
         entries.append(F.struct(F.lit(name).alias("column_name"), inferred.alias("inferred_type")))
-    return per_file.where(F.col("__lines") > 0).select("file_name", F.inline(F.array(*entries)))
+    return per_file.select("file_name", F.inline(F.array(*entries)))

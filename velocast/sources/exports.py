@@ -1,14 +1,15 @@
 """Loading raw CSV export lines into a partitioned trip table and a quarantine table.
 
-Both tables are written with dynamic partition overwrite: the trip table is partitioned
-by start month and export file, the quarantine table by export file. Loading the same
-files again therefore replaces exactly the partitions those files produce and never
-duplicates a line, whether or not the earlier load completed. Parsing is narrow (no
-shuffle); the writer only sorts each task's rows by partition before writing.
+Every load writes below an id of its own, and last of all lists the files it has loaded. Readers
+take each file's rows from its newest listed load. So a file that is loaded again replaces all it
+wrote before, in whichever months and tables that was, and a load that broke off is never seen. Parsing
+is narrow (no shuffle); the writer only sorts each task's rows by partition before writing.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,30 +41,43 @@ class ExportLoad:
     quarantine_path: str
 
 
+def _loads_path(table_path: str) -> str:
+    """Where a table's loads are listed, with the files of each."""
+    return f"{table_path.rstrip('/')}-loads"
+
+
 def load_trip_exports(lines: DataFrame, trips_path: str, quarantine_path: str) -> ExportLoad:
     """Parses export lines, writes good trips and rejected lines, replacing reloaded files."""
+    load = F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}").alias("load")
     good = scan_export_lines(lines).withColumn("start_month", F.trunc(F.col("start_time").cast("date"), "month"))
     (
-        good.select(*[f.name for f in TRIP_TABLE_SCHEMA.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_month", "file_name")
+        good.select(load, *[f.name for f in TRIP_TABLE_SCHEMA.fields])
+        .write.mode("append")
+        .partitionBy("load", "start_month", "file_name")
         .parquet(trips_path)
     )
     (
         rejected_export_lines(lines)
-        .select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
+        .select(load, *[f.name for f in QUARANTINE_SCHEMA.fields])
+        .write.mode("append")
+        .partitionBy("load", "file_name")
         .parquet(quarantine_path)
     )
+    files = lines.select("file_name").distinct().select("file_name", load)
+    for path in (quarantine_path, trips_path):
+        files.write.mode("append").parquet(_loads_path(path))
     return ExportLoad(trips_path, quarantine_path)
 
 
+def _newest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).parquet(path)
+    newest = spark.read.parquet(_loads_path(path)).groupBy("file_name").agg(F.max("load").alias("load"))
+    return rows.join(newest, ["file_name", "load"], "left_semi")
+
+
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TRIP_TABLE_SCHEMA).parquet(path).select(*TRIP_TABLE_COLUMNS)
+    return _newest(spark, path, TRIP_TABLE_SCHEMA).select(*TRIP_TABLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("file_name", "line_no", "line", "reason")
+    return _newest(spark, path, QUARANTINE_SCHEMA).select("file_name", "line_no", "line", "reason")
