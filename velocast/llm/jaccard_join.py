@@ -212,26 +212,54 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mixed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a large tile that lie in different groups and whose bitmaps allow a link."""
+    """Pairs of a large tile that lie in different groups and whose bitmaps allow a link.
 
-    def tile(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        for i, (_, n, a, group, bits) in enumerate(rows):
-            for _, m, b, other, more in rows[i + 1 :]:
-                if 100 * n < PERCENT * m:
-                    break
-                if group != other and _similar(overlap_bound(bits, more, n, m), n, m):
-                    yield a, b
+    Rows come sorted by key, size and set. One row at a time is compared with all later ones at once.
+    """
 
-    held: list[tuple] = []
+    def tile(n: np.ndarray, name: np.ndarray, group: np.ndarray, bitmaps: list[bytes]) -> pa.RecordBatch:
+        widths = np.array([len(b) for b in bitmaps])
+        flags = {}
+        for width in np.unique(widths):
+            at = np.flatnonzero(widths == width)
+            own = np.frombuffer(b"".join(bitmaps[i] for i in at), np.uint8).reshape(len(at), width)
+            # Later rows are larger by a quarter at most, so their bitmaps have this width or twice it.
+            flags[width] = at, own, own[:, : width // 2] ^ own[:, width // 2 :]
+        last = np.searchsorted(PERCENT * n, 100 * n, "right")
+        a, b = [name[:0]], [name[:0]]
+        for i, width in enumerate(widths):
+            for wide in (width, 2 * width):
+                if wide in flags:
+                    at, own, folded = flags[wide]
+                    low, high = np.searchsorted(at, (i + 1, last[i]))
+                    near = low + np.flatnonzero(group[at[low:high]] != group[i])
+                    if len(near):
+                        differ = np.bitwise_count((own if wide == width else folded)[near] ^ np.frombuffer(bitmaps[i], np.uint8)).sum(1, dtype=np.int64)
+                        both = n[i] + n[at[near]]
+                        shared = (both - differ) // 2
+                        found = name[at[near[100 * shared >= PERCENT * (both - shared)]]]
+                        a.append(np.full(len(found), name[i]))
+                        b.append(found)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+    def tiles(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        key, n, name, group = (table.column(i).to_numpy() for i in range(4))
+        bitmaps = table.column(4).to_pylist()
+        cuts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])) if len(key) else []
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            yield tile(n[start:end], name[start:end], group[start:end], bitmaps[start:end])
+
+    held = None
     for batch in batches:
-        found: list[tuple[int, int]] = []
-        for row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            if held and held[0][0] != row[0]:
-                found += tile(held)
-                held = []
-            held.append(row)
-        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], pa.schema({"a": pa.int64(), "b": pa.int64()}))
-    yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in tile(held)], pa.schema({"a": pa.int64(), "b": pa.int64()}))
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        if held.num_rows:
+            key = held.column(0).to_numpy()
+            last = int(np.searchsorted(key, key[-1]))
+            yield from tiles(held.slice(0, last))
+            held = held.slice(last)
+    if held is not None:
+        yield from tiles(held)
 
 
 def _set_name(shingles: np.ndarray) -> int:
