@@ -130,7 +130,7 @@ def _prefixes(common) -> callable:
         seen: set[int] = set()
         for batch in batches:
             for start, end in slices(batch.column(0)):
-                keys, firsts, names, sizes = [], [], [], []
+                keys, names, sizes = [], [], []
                 for shingles in shingle_sets(batch.column(0).slice(start, end - start)):
                     n = len(shingles)
                     name = _set_name(shingles)
@@ -140,9 +140,7 @@ def _prefixes(common) -> callable:
                     length = n - (PERCENT * n + 99) // 100 + 1
                     order = _order(shingles, flags)
                     prefix = np.sort(np.partition(order, length - 1)[:length])
-                    late = np.searchsorted(prefix, np.uint64(1 << 63))
                     keys.append(prefix)
-                    firsts.append(np.arange(length) == late)
                     names.append(name)
                     sizes.append(n)
                 if len(seen) > 1_000_000:
@@ -151,7 +149,7 @@ def _prefixes(common) -> callable:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)),
-                        pa.array(np.repeat(np.array(sizes, np.int64), repeats) * 2 + np.concatenate([*firsts, np.zeros(0, bool)])),
+                        pa.array(np.repeat(np.array(sizes, np.int64), repeats)),
                         pa.array(np.repeat(np.array(names, np.int64), repeats)),
                     ],
                     names=["key", "size", "set"],
@@ -163,8 +161,7 @@ def _prefixes(common) -> callable:
 def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs from rows sorted by key, size and set; members of large tiles as they are.
 
-    A row with ``key`` is a member of a large tile, one without is a pair. ``size`` holds twice the
-    set's size, plus 1 on the first common shingle of a set: there large tiles link their members.
+    A row with ``key`` is a member of a large tile, one without is a pair.
     """
 
     def result(key, a, b, size) -> pa.RecordBatch:
@@ -173,12 +170,11 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["key", "a", "b", "size"],
         )
 
-    def tiles(key: np.ndarray, size: np.ndarray, name: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def tiles(key: np.ndarray, n: np.ndarray, name: np.ndarray) -> Iterator[pa.RecordBatch]:
         fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (name[1:] != name[:-1])]) if len(key) else np.zeros(0, bool)
-        key, size, name = key[fresh], size[fresh], name[fresh]
+        key, n, name = key[fresh], n[fresh], name[fresh]
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
         members = np.diff(np.append(starts, len(key)))
-        n = size // 2
         small = np.repeat(members <= SMALL_TILE, members)
         at, a, b = np.flatnonzero(small & np.repeat(members > 1, members)), [], []
         for step in range(1, SMALL_TILE):
@@ -189,7 +185,6 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             b.append(name[near + step])
         for start, count in zip(starts[members > SMALL_TILE], members[members > SMALL_TILE], strict=True):
             tile = np.arange(start, start + count)
-            tile = tile[size[tile] % 2 == 1]
             while len(tile) > 1:  # bands of sizes, each linked to its smallest member
                 band = int(np.searchsorted(PERCENT * n[tile], 100 * n[tile[0]], "right"))
                 a.append(np.repeat(name[tile[:1]], band - 1))
@@ -371,6 +366,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("a", "b")
         .join(best, ["a", "b"], "left_anti")
     )
+    # Then all pairs that are still apart, so that few members of large tiles are left to compare.
+    linked = linked.union(links(apart, "other_links"))
+    groups = connect(linked)
     grouped = members.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
     crossing = (
@@ -381,8 +379,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .sortWithinPartitions("key", "n", "set")
         .mapInArrow(_mixed_pairs, "a long, b long")
     )
-    more = links(apart.union(crossing).distinct(), "other_links")
-    final = connect(linked.union(more))
+    final = connect(linked.union(links(crossing.distinct(), "crossing_links")))
     named = final.join(classes.select(F.col("set").alias("node"), "doc_id"), "node")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("linked_id"))
     named = final.join(smallest, "component").select(F.col("node").alias("set"), "linked_id")
