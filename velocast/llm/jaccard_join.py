@@ -11,12 +11,14 @@ Two documents link when their sets of five-word shingles have a Jaccard similari
 3. A bitmap of hashed shingles per set bounds the overlap of a pair from above; the exact
    intersection of sorted shingle arrays decides about pairs that pass.
 4. Documents already connected need no further comparison. So a tile of many near-copies links them
-   to one of its members first, and afterwards compares only members of different groups.
+   to one of its members first, then each to the one it resembles most, and afterwards compares only
+   members of different groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -206,10 +208,11 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from tiles(*held)
 
 
-def _mixed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mixed_pairs(batches: Iterator[pa.RecordBatch], nearest: bool = False) -> Iterator[pa.RecordBatch]:
     """Pairs of a large tile that lie in different groups and whose bitmaps allow a link.
 
     Rows come sorted by key, size and set. One row at a time is compared with all later ones at once.
+    With ``nearest``, it gives only the pair that looks most alike, so that a tile gives no more pairs than rows.
     """
 
     def tile(n: np.ndarray, name: np.ndarray, group: np.ndarray, bitmaps: list[bytes]) -> pa.RecordBatch:
@@ -223,6 +226,7 @@ def _mixed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.searchsorted(PERCENT * n, 100 * n, "right")
         a, b = [name[:0]], [name[:0]]
         for i, width in enumerate(widths):
+            found, alike = [name[:0]], [np.zeros(0)]
             for wide in (width, 2 * width):
                 if wide in flags:
                     at, own, folded = flags[wide]
@@ -232,9 +236,14 @@ def _mixed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         differ = np.bitwise_count((own if wide == width else folded)[near] ^ np.frombuffer(bitmaps[i], np.uint8)).sum(1, dtype=np.int64)
                         both = n[i] + n[at[near]]
                         shared = (both - differ) // 2
-                        found = name[at[near[100 * shared >= PERCENT * (both - shared)]]]
-                        a.append(np.full(len(found), name[i]))
-                        b.append(found)
+                        close = 100 * shared >= PERCENT * (both - shared)
+                        found.append(name[at[near[close]]])
+                        alike.append(shared[close] / both[close])
+            partners = np.concatenate(found)
+            if nearest and len(partners):
+                partners = partners[[np.argmax(np.concatenate(alike))]]
+            a.append(np.full(len(partners), name[i]))
+            b.append(partners)
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
     def tiles(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -366,20 +375,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("a", "b")
         .join(best, ["a", "b"], "left_anti")
     )
-    # Then all pairs that are still apart, so that few members of large tiles are left to compare.
-    linked = linked.union(links(apart, "other_links"))
-    groups = connect(linked)
-    grouped = members.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    crossing = (
-        grouped.join(mixed, "key")
-        .join(classes.select("set", "bitmap"), "set")
-        .select("key", "n", "set", "group", "bitmap")
-        .repartition("key")
-        .sortWithinPartitions("key", "n", "set")
-        .mapInArrow(_mixed_pairs, "a long, b long")
-    )
-    final = connect(linked.union(links(crossing.distinct(), "crossing_links")))
+
+    def crossing(groups: DataFrame, nearest: bool) -> DataFrame:
+        """Pairs of members of one large tile that are in different groups."""
+        grouped = members.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
+        mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
+        return (
+            grouped.join(mixed, "key")
+            .join(classes.select("set", "bitmap"), "set")
+            .select("key", "n", "set", "group", "bitmap")
+            .repartition("key")
+            .sortWithinPartitions("key", "n", "set")
+            .mapInArrow(partial(_mixed_pairs, nearest=nearest), "a long, b long")
+            .distinct()
+        )
+
+    # Then all other pairs that are still apart, and the nearest ones of large tiles: these join most
+    # of a tile's groups, so that few of its pairs are left to compare in the end.
+    linked = linked.union(links(apart.union(crossing(groups, nearest=True)).distinct(), "other_links"))
+    final = connect(linked.union(links(crossing(connect(linked), nearest=False), "crossing_links")))
     named = final.join(classes.select(F.col("set").alias("node"), "doc_id"), "node")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("linked_id"))
     named = final.join(smallest, "component").select(F.col("node").alias("set"), "linked_id")
