@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocast.llm.components import connect
+from velocast.llm.key_filter import possible_matches
 from velocast.llm.storage import materialize
 from velocast.llm.word_arrays import BY_SPACE, cut_words, mix, slices
 
@@ -350,15 +351,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = materialize(pairs, "shingle_pairs")
     # Texts of the documents that any comparison may need; they take less room than their shingles.
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).union(members.select("set")).distinct()
+    needed = materialize(needed.join(classes, "set").select("set", "doc_id"), "compared_sets")
     compared = materialize(
-        texts.join(needed.join(classes, "set").select("set", "doc_id"), "doc_id")
+        possible_matches(texts, "doc_id", needed.select("doc_id"))
+        .join(needed, "doc_id")
         .select("set", "text")
         .mapInArrow(_texts_of_sets, "set long, text string"),
         "compared_texts",
     )
 
     def links(candidates: DataFrame, name: str) -> DataFrame:
-        a, b = (compared.select(F.col("set").alias(c), F.col("text").alias(f"of_{c}")) for c in "ab")
+        candidates = materialize(candidates, f"{name}_to_check")
+        a, b = (
+            possible_matches(compared, "set", candidates.select(c)).select(F.col("set").alias(c), F.col("text").alias(f"of_{c}")) for c in "ab"
+        )
         return materialize(
             candidates.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(_links, "a long, b long"), name
         )
