@@ -46,7 +46,10 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per anchor: its hash, its stretch's hash, the text, and where anchor and stretch lie."""
+    """A row per anchor: its hash, its stretch's hash, the text, and where anchor and stretch lie.
+
+    ``copy`` is 0 for a stretch that is alone in its slice of texts, 1 for the first of several, 2 for the others.
+    """
     for batch in batches:
         for start, end in slices(batch.column(1)):
             data, bounds = _bytes_of(batch.column(1).slice(start, end - start))
@@ -73,19 +76,22 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high, anchor, doc = first[new], first[np.append(new[1:], len(first)) - 1], anchor[new], doc[new]
             place = ((anchor - low) << 8) | (high - low)
             stretch = mix((sums[high + LENGTH] - sums[low]) * inverse[low] + mix(place.astype(np.uint64)))
+            _, earliest, kind, times = np.unique(stretch, return_index=True, return_inverse=True, return_counts=True)
+            copy = np.where(times[kind] == 1, 0, np.where(earliest[kind] == np.arange(len(stretch)), 1, 2))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hashes[anchor].view(np.int64)),
                     pa.array(stretch.view(np.int64)),
                     batch.column(0).slice(start, end - start).take(pa.array(doc)),
                     pa.array(((low - bounds[doc]) << 16) | place),
+                    pa.array(copy, pa.int32()),
                 ],
-                names=["anchor", "stretch", "doc_id", "place"],
+                names=["anchor", "stretch", "doc_id", "place", "copy"],
             )
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by anchor and stretch: which are removed whole, and which go on."""
+    """From rows sorted by anchor, stretch and copy: which are removed whole, and which go on."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
@@ -100,15 +106,15 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _judge(table: pa.Table) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
-    anchor, stretch = table.column(0).to_numpy(), table.column(1).to_numpy()
+    anchor, stretch, copy = (table.column(i).to_numpy() for i in (0, 1, 4))
     new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
     new = new_anchor | np.concatenate([[True], stretch[1:] != stretch[:-1]])
-    twice = ~new | ~np.append(new[1:], True)
+    twice = ~new | ~np.append(new[1:], True) | (copy > 0)
     kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
-    compare = new & (kinds > 1)
+    compare = new & (kinds > 1) & (copy < 2)
     kept = pa.array(twice | compare)
     out = table.append_column("whole", pa.array(twice)).append_column("compare", pa.array(compare)).filter(kept)
-    yield from out.drop_columns(["stretch"]).combine_chunks().to_batches()
+    yield from out.drop_columns(["stretch", "copy"]).combine_chunks().to_batches()
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,9 +220,10 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     long, flag = T.LongType(), T.BooleanType()
     places = materialize(
-        texts.mapInArrow(_anchors, schema(anchor=long, stretch=long, doc_id=id_type, place=long))
-        .repartition("anchor")
-        .sortWithinPartitions("anchor", "stretch")
+        texts.mapInArrow(_anchors, schema(anchor=long, stretch=long, doc_id=id_type, place=long, copy=T.IntegerType()))
+        # Copies known as such need not meet the others, so a passage in very many texts doesn't fill one task.
+        .repartition(F.when(F.col("copy") == 2, F.xxhash64("doc_id", "place")).otherwise(F.col("anchor")))
+        .sortWithinPartitions("anchor", "stretch", "copy")
         .mapInArrow(_repeated, schema(anchor=long, doc_id=id_type, place=long, whole=flag, compare=flag)),
         "repeated_anchors",
     )
