@@ -172,6 +172,13 @@ def test_later_runs_of_lines_go(docs, texts):
     assert found[3].text == texts[3] and found[8].text == ""
 
 
+def test_repeated_lines_go_between_new_neighbours(spark):
+    passage = "a passage of one line that is long enough to be found anywhere"
+    rows = ["only line", "only line", f"one\n{passage}\ntwo", f"three\n{passage}\nfour", "five\nsix\nseven", "eight\nfive\nsix\nnine"]
+    found = _by_id(remove_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [found[i].text for i in range(6)] == [rows[0], "", rows[2], "three\nfour", rows[4], "eight\nnine"]
+
+
 def test_toxicity_separates_held_out_texts(spark):
     """Texts of invented words; those of every fourth one hold made-up insults."""
     rng, rows = random.Random(3), []

@@ -1,9 +1,9 @@
-"""Removing runs of lines that appeared before, found by winnowing.
+"""Removing lines that appeared before, alone or in runs, found by winnowing.
 
-Every two lines in a row have a hash; of every ``WINDOW`` such hashes in a row, the least becomes a
-fingerprint. A repeated run of ``RUN + WINDOW - 1`` lines or more thus has a fingerprint in common with
-its first appearance. Each fingerprint is joined with its first position in the corpus, the match is
-extended line by line in both directions, and the later run is deleted.
+Every line has a hash; the lesser one of every two lines in a row becomes a fingerprint, and so does every
+line of ``LONG`` characters or more. A repeated run of two lines, or a repeated long line between new
+neighbours, thus has a fingerprint in common with its first appearance. Each fingerprint is joined with
+its first position in the corpus, the match is extended in both directions, and the later run is deleted.
 """
 
 from __future__ import annotations
@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from velocast.llm.storage import materialize
 
-#: Lines per hash: the shortest run that is ever deleted.
-RUN = 2
-#: Hashes per window. Fingerprints lie less than this apart, so that no match needs extending further.
-WINDOW = 3
+#: Lines of at least so many characters are always fingerprints: about a short sentence.
+LONG = 40
 _WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -28,38 +26,27 @@ def _agreeing(a: Column, b: Column) -> Column:
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """One row per fingerprint: its document, position and hash, and the lines on both sides."""
-    worded = F.filter(F.split("text", "\n"), lambda x: x.rlike(_WORD))
-    runs = F.greatest(F.size("lines") - RUN + 1, F.lit(0))
-    windows = F.greatest(F.col("runs") - WINDOW + 1, F.lit(1))
+    worded = F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(_WORD)), lambda x: F.trim(x))
+    least = lambda x, i: (x["hash"] <= F.get("lines", i - 1)["hash"]) | (x["hash"] <= F.get("lines", i + 1)["hash"])
     return (
-        docs.select("doc_id", F.transform(worded, lambda x: F.xxhash64(F.trim(x))).alias("lines"))
-        .withColumn(
-            "hashes",
-            F.transform(
-                F.slice("lines", F.lit(1), runs),
-                lambda x, i: F.struct(F.xxhash64(x, *[F.get("lines", i + k) for k in range(1, RUN)]).alias("hash"), i.alias("at")),
-            ),
-        )
-        .withColumn("runs", F.size("hashes"))
+        docs.select("doc_id", F.transform(worded, lambda x: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) >= LONG).alias("long"))).alias("lines"))
         .withColumn(
             "chosen",
-            F.array_distinct(
-                F.transform(
-                    F.sequence(F.lit(0), windows - 1),
-                    # Least hash of the window, the first of equal ones.
-                    lambda i: F.least(*[F.coalesce(F.get("hashes", i + k), F.get("hashes", i)) for k in range(WINDOW)])["at"],
-                )
+            F.filter(
+                # The only line of a text has no neighbour to be compared with.
+                F.transform("lines", lambda x, i: F.when(x["long"] | (F.size("lines") == 1) | least(x, i), i)),
+                lambda i: i.isNotNull(),
             ),
         )
         # A plain explode would have Spark work out all of the above once more, to filter by its size.
-        .select("doc_id", "lines", "hashes", F.explode_outer("chosen").alias("at"))
+        .select("doc_id", "lines", F.explode_outer("chosen").alias("at"))
         .where(F.col("at").isNotNull())
         .select(
             "doc_id",
             "at",
-            F.get("hashes", F.col("at"))["hash"].alias("hash"),
-            F.reverse(F.slice("lines", F.greatest(F.col("at") - WINDOW + 2, F.lit(1)), F.least(F.col("at"), F.lit(WINDOW - 1)))).alias("before"),
-            F.slice("lines", F.col("at") + RUN + 1, F.lit(WINDOW - 1)).alias("after"),
+            F.get("lines", F.col("at"))["hash"].alias("hash"),
+            F.array(F.get("lines", F.col("at") - 1)["hash"]).alias("before"),
+            F.array(F.get("lines", F.col("at") + 1)["hash"]).alias("after"),
         )
     )
 
@@ -68,9 +55,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Deletes later copies of runs of lines; the first, by document id and position, stays.
 
     Returns ``doc_id``, ``text`` (what is left), ``n_lines`` and ``n_removed``. Lines
-    are compared without spaces at their ends; blank lines are passed over and stay. Runs of at
-    least ``RUN + WINDOW - 1`` lines are always found, shorter ones of ``RUN`` lines or more if a fingerprint
-    falls on them. Null texts are empty. Rows that repeat an id lose the lines that any of them
+    are compared without spaces at their ends; blank lines are passed over and stay. Runs of two
+    lines or more and single lines of ``LONG`` characters or more are always found, shorter single lines if they
+    are fingerprints in both places. Null texts are empty. Rows that repeat an id lose the lines that any of them
     loses; null ids come first. An empty table gives no rows; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -83,7 +70,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     gone = (
         prints.join(first, "hash")
         .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("at") == F.col("first.at"))))
-        .select("doc_id", F.explode(F.sequence(F.col("at") - back, F.col("at") + RUN - 1 + on)).alias("line"))
+        .select("doc_id", F.explode(F.sequence(F.col("at") - back, F.col("at") + on)).alias("line"))
         .groupBy(F.col("doc_id").alias("gone_id"))
         .agg(F.collect_set("line").alias("gone"))
     )
