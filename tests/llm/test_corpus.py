@@ -179,6 +179,14 @@ def test_repeated_lines_go_between_new_neighbours(spark):
     assert [found[i].text for i in range(6)] == [rows[0], "", rows[2], "three\nfour", rows[4], "eight\nnine"]
 
 
+def test_runs_of_lines_go_whatever_surrounds_other_copies(spark):
+    """Each line alone is too short to be found for sure; their pairs are found in any context."""
+    rows = [f"{a}\n{b}" for a in "pqrstu" for b in "vwxyz"]
+    rows += [f"start {i}\n{r}\nend {i}" for i, r in enumerate(rows)]
+    found = _by_id(remove_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [found[30 + i].text for i in range(30)] == [f"start {i}\nend {i}" for i in range(30)]
+
+
 def test_toxicity_separates_held_out_texts(spark):
     """Texts of invented words; those of every fourth one hold made-up insults."""
     rng, rows = random.Random(3), []

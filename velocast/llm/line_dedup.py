@@ -2,13 +2,14 @@
 
 Every line has a hash; the lesser one of every two lines in a row becomes a fingerprint, and so does every
 line of ``LONG`` characters or more. A repeated run of two lines, or a repeated long line between new
-neighbours, thus has a fingerprint in common with its first appearance. Each fingerprint is joined with
-its first position in the corpus, the match is extended in both directions, and the later run is deleted.
+neighbours, thus has a fingerprint in common with its first appearance. To extend matches line by line, each
+fingerprint is looked up alone and together with the line on either side, each time at the first position of
+just these lines in the corpus, whatever else surrounds other copies. What appeared before is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocast.llm.storage import materialize
@@ -18,36 +19,23 @@ LONG = 40
 _WORD = r"[^\x20\x09-\x0D]"
 
 
-def _agreeing(a: Column, b: Column) -> Column:
-    """How many items two arrays have in common from their start on."""
-    differ = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), F.lit(False))
-    return F.when(differ > 0, differ - 1).otherwise(F.least(F.size(a), F.size(b))).cast("int")
-
-
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """One row per fingerprint: its document, position and hash, and the lines on both sides."""
+    """One row per fingerprint, and per fingerprint with a neighbour: document, first line, number of lines, hash."""
     worded = F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(_WORD)), lambda x: F.trim(x))
     least = lambda x, i: (x["hash"] <= F.get("lines", i - 1)["hash"]) | (x["hash"] <= F.get("lines", i + 1)["hash"])
+    # The only line of a text has no neighbour to be compared with.
+    chosen = lambda x, i: x["long"] | (F.size("lines") == 1) | least(x, i)
+    place = lambda i, size, value: F.struct(i.alias("at"), F.lit(size).alias("size"), value.alias("hash"))
+    alone = F.transform("lines", lambda x, i: F.when(chosen(x, i), place(i, 1, x["hash"])))
+    # One of two lines in a row is always a fingerprint.
+    paired = F.transform("lines", lambda x, i: F.when(i > 0, place(i - 1, 2, F.xxhash64(F.get("lines", i - 1)["hash"], x["hash"]))))
     return (
         docs.select("doc_id", F.transform(worded, lambda x: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) >= LONG).alias("long"))).alias("lines"))
-        .withColumn(
-            "chosen",
-            F.filter(
-                # The only line of a text has no neighbour to be compared with.
-                F.transform("lines", lambda x, i: F.when(x["long"] | (F.size("lines") == 1) | least(x, i), i)),
-                lambda i: i.isNotNull(),
-            ),
-        )
+        .withColumn("prints", F.concat(alone, paired))
         # A plain explode would have Spark work out all of the above once more, to filter by its size.
-        .select("doc_id", "lines", F.explode_outer("chosen").alias("at"))
-        .where(F.col("at").isNotNull())
-        .select(
-            "doc_id",
-            "at",
-            F.get("lines", F.col("at"))["hash"].alias("hash"),
-            F.array(F.get("lines", F.col("at") - 1)["hash"]).alias("before"),
-            F.array(F.get("lines", F.col("at") + 1)["hash"]).alias("after"),
-        )
+        .select("doc_id", F.explode_outer("prints").alias("print"))
+        .where(F.col("print").isNotNull())
+        .select("doc_id", "print.*")
     )
 
 
@@ -62,15 +50,16 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     prints = materialize(_fingerprints(texts), "line_fingerprints")
-    place = F.struct("doc_id", "at", "before", "after")
     first = (
-        prints.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").select("hash", "first")
+        prints.groupBy("hash", "size")
+        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("times"))
+        .where("times > 1")
+        .select("hash", "size", "first")
     )
-    back, on = _agreeing(F.col("before"), F.col("first.before")), _agreeing(F.col("after"), F.col("first.after"))
     gone = (
-        prints.join(first, "hash")
+        prints.join(first, ["hash", "size"])
         .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("at") == F.col("first.at"))))
-        .select("doc_id", F.explode(F.sequence(F.col("at") - back, F.col("at") + on)).alias("line"))
+        .select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("size") - 1)).alias("line"))
         .groupBy(F.col("doc_id").alias("gone_id"))
         .agg(F.collect_set("line").alias("gone"))
     )
