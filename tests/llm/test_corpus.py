@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from velocast.llm import token_output
@@ -18,7 +19,7 @@ from velocast.llm.quality_classifier import score_quality
 from velocast.llm.quality_rules import judge_quality
 from velocast.llm.substring_dedup import remove_repeated_strings, shared_windows
 from velocast.llm.token_counts import count_tokens, longest_prefix
-from velocast.llm.toxicity import score_toxicity
+from velocast.llm.toxicity import _corpus_counts, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, size long, `group` string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -203,6 +204,14 @@ def test_toxicity_separates_held_out_texts(spark):
     assert np.mean(right) > 0.95 and found[900].score == found[901].score < 0.7
 
 
+def test_toxicity_counts_every_word_by_itself(spark):
+    """More invented words than a table of 2^18 counts could tell apart."""
+    texts = pa.array([" ".join(f"{i:x}q{j:x}" for j in range(1000)) for i in range(300)])
+    rows = pa.Table.from_batches(_corpus_counts(iter([pa.record_batch([texts], names=["text"])]))).to_pandas()
+    words = rows[rows["words"] == 0]
+    assert len(words) == 300_000 and (words["docs"] == 1).all()
+
+
 def test_quality_scores_follow_labels(docs, texts, labels):
     found = _by_id(score_quality(docs, labels))
     assert set(found) == set(texts) and all(0 <= r.score <= 1 for r in found.values())

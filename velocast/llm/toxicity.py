@@ -5,27 +5,31 @@ then the word given its stem. So a rare form of a known expression still counts
 Both classes back off to the same continuation counts, the number of documents of the whole corpus that
 hold a stem or word; an expression that neither class has seen thus favours neither. A text's
 score is the difference of the two log-likelihoods per word, calibrated to 0 to 1.
+
+All counts are kept by 64-bit hashes, those of the corpus in a table. The shared count of a word or stem
+that neither class has seen cancels out of the difference, so scoring needs only those of the
+training texts, whose number is bounded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocast.llm.logistic import fit_logistic
-from velocast.llm.word_arrays import BY_PUNCTUATION, cut_words, slices
+from velocast.llm.storage import materialize
+from velocast.llm.word_arrays import BY_PUNCTUATION, cut_words, mix, slices
 
 #: Labelled documents per class that the models learn from; they are chosen by a hash of the id.
 TRAIN_DOCS = 20_000
 STEM_BYTES = 4
-#: Stems and words are counted in so many slots each, which bounds the models' size.
-SLOT_BITS = 18
-_SLOTS = 1 << SLOT_BITS
 #: Taken off every count and given to the shared counts.
 DISCOUNT = 1.0
 #: Weight of the shared counts besides, as a multiple of a class's own.
@@ -35,95 +39,128 @@ PRIOR = 3.0
 MARGIN = 0.7
 
 
-def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, stem slot and word slot of every word."""
+_PER_DOC = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass
+class _Said:
+    """The distinct words of each text: text number, stem, word and how often the text has it."""
+
+    doc: np.ndarray
+    stem: np.ndarray
+    word: np.ndarray
+    times: np.ndarray
+
+
+def _in_doc(doc: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """One number per text and item."""
+    return mix(item.view(np.uint64) + doc.astype(np.uint64) * _PER_DOC)
+
+
+def _said(texts: pa.Array) -> _Said:
     words = cut_words(texts, BY_PUNCTUATION)
-    shift = np.uint64(64 - SLOT_BITS)
-    return words.doc, (words.hashes(STEM_BYTES) >> shift).astype(np.int64), (words.hashes() >> shift).astype(np.int64)
+    # Inverted, a stem differs from the word that consists of it alone.
+    stem, word = (~words.hashes(STEM_BYTES)).view(np.int64), words.hashes().view(np.int64)
+    _, first, times = np.unique(_in_doc(words.doc, word), return_index=True, return_counts=True)
+    return _Said(words.doc[first], stem[first], word[first], times)
 
 
-def _rows(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns.values()], names=list(columns))
+def _summed(parts: list[tuple[np.ndarray, ...]], names: tuple[str, ...]) -> pa.RecordBatch:
+    """One row per item (the first column), with the sums of the others."""
+    item, *columns = (np.concatenate(c) for c in zip(*parts, strict=True))
+    items, place = np.unique(item, return_inverse=True)
+    sums = [np.bincount(place, c, len(items)).astype(np.int64) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (items, *sums)], names=["item", *names])
 
 
 def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents per stem and per word, and distinct words of documents per stem."""
-    stems, words, by_stem = (np.zeros(_SLOTS, np.int64) for _ in range(3))
+    """Documents per stem and per word, and distinct words of documents per stem (0 for words)."""
     for batch in batches:
+        parts = []
         for start, end in slices(batch.column(0)):
-            doc, stem, word = _slots(batch.column(0).slice(start, end - start))
-            stems += np.bincount(np.unique(doc * _SLOTS + stem) % _SLOTS, minlength=_SLOTS)
-            _, first = np.unique(doc * _SLOTS + word, return_index=True)
-            words += np.bincount(word[first], minlength=_SLOTS)
-            by_stem += np.bincount(stem[first], minlength=_SLOTS)
-    slot = np.flatnonzero(stems + words + by_stem)
-    yield _rows(slot=slot, stem_docs=stems[slot], word_docs=words[slot], stem_words=by_stem[slot])
+            said = _said(batch.column(0).slice(start, end - start))
+            _, first = np.unique(_in_doc(said.doc, said.stem), return_index=True)
+            words, word_docs = np.unique(said.word, return_counts=True)
+            stems, stem_words = np.unique(said.stem, return_counts=True)
+            _, stem_docs = np.unique(said.stem[first], return_counts=True)
+            parts += [(words, word_docs, np.zeros(len(words))), (stems, stem_docs, stem_words)]
+        if parts:
+            yield _summed(parts, ("docs", "words"))
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of stems and words per class, with a stem of each word slot."""
-    counts, parent = np.zeros((4, _SLOTS), np.int64), np.full(_SLOTS, -1)
+    """Occurrences per class of each word with its stem."""
     for batch in batches:
-        labels = batch.column(1).to_numpy().astype(np.int64)
+        labels = batch.column(1).to_numpy()
         for start, end in slices(batch.column(0)):
-            doc, stem, word = _slots(batch.column(0).slice(start, end - start))
-            label = labels[start:end][doc]
-            for i in (0, 1):
-                counts[i] += np.bincount(stem[label == i], minlength=_SLOTS)
-                counts[2 + i] += np.bincount(word[label == i], minlength=_SLOTS)
-            np.maximum.at(parent, word, stem)
-    slot = np.flatnonzero(counts.any(0))
-    names = ("stem_0", "stem_1", "word_0", "word_1")
-    yield _rows(slot=slot, **{n: c[slot] for n, c in zip(names, counts, strict=True)}, parent=parent[slot])
-
-
-def _dense(rows: DataFrame) -> dict[str, np.ndarray]:
-    """Columns of a table with one row per slot, at most ``_SLOTS``, as arrays."""
-    table = rows.toPandas()
-    out = {}
-    for name in table.columns.drop("slot"):
-        out[name] = np.full(_SLOTS, -1.0 if name == "parent" else 0.0, np.float32)
-        out[name][table["slot"]] = table[name]
-    return out
+            said = _said(batch.column(0).slice(start, end - start))
+            words, first, place = np.unique(said.word, return_index=True, return_inverse=True)
+            label = labels[start:end][said.doc]
+            counts = [np.bincount(place, said.times * (label == i), len(words)).astype(np.int64) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (words, said.stem[first], *counts)], names=["item", "stem", "n_0", "n_1"])
 
 
 class ClassModels:
-    """The two models as arrays over slots."""
-
-    def __init__(self, classes: dict[str, np.ndarray], corpus: dict[str, np.ndarray]):
-        self.stem = [classes["stem_0"], classes["stem_1"]]
-        self.word = [classes["word_0"], classes["word_1"]]
-        self.stem_shared = (corpus["stem_docs"] + 0.5) / (corpus["stem_docs"].sum() + 0.5 * _SLOTS)
-        self.word_docs, self.stem_words = corpus["word_docs"], corpus["stem_words"]
-        parent = classes["parent"].astype(np.int64)
-        self.kinds = [np.bincount(parent[(w > 0) & (parent >= 0)], minlength=_SLOTS) for w in self.word]
-        self.totals = [float(s.sum()) for s in self.stem]
-        self.stem_kinds = [int((s > 0).sum()) for s in self.stem]
-
-    def log_ratio(self, stem: np.ndarray, word: np.ndarray, own: tuple[int, np.ndarray, np.ndarray] | None = None) -> np.ndarray:
-        """log P(word | toxic) - log P(word | ordinary) of each word.
-
-        ``own`` gives the class of a training text and how often it has each of the stems and words;
-        these are then left out of the counts.
+    """The two models as arrays over the words and stems of the training texts, sorted by hash."""
+
+    def __init__(self, classes: pd.DataFrame, corpus: pd.DataFrame, stem_docs: int, stems: int):
+        word, stem = classes["item"].to_numpy(np.int64), classes["stem"].to_numpy(np.int64)
+        self.items = np.unique(np.concatenate([word, stem]))
+        size = len(self.items) + 1  # the last place is that of everything unseen
+        at_word, at_stem = np.searchsorted(self.items, word), np.searchsorted(self.items, stem)
+        known = np.searchsorted(self.items, corpus["item"].to_numpy(np.int64))
+        docs, words = np.zeros(size), np.zeros(size)
+        docs[known], words[known] = corpus["docs"], corpus["words"]
+        self.docs, self.words = docs.astype(np.float32), words.astype(np.float32)
+        self.stem_docs = stem_docs + 0.5 * stems
+        counts = [classes[c].to_numpy(np.float64) for c in ("n_0", "n_1")]
+        self.scale = np.ones(2)
+        self.n, self.taken = np.zeros((2, size), np.float32), np.zeros((2, size), np.float32)
+        for i, count in enumerate(counts):
+            count = count * self.scale[i]
+            self.n[i] = np.bincount(at_stem, count, size)
+            self.taken[i] = np.bincount(at_stem, np.minimum(count, DISCOUNT), size)
+            self.n[i][at_word] = count
+        self.totals = [float((c * k).sum()) for c, k in zip(counts, self.scale, strict=True)]
+        all_stems = np.unique(at_stem)
+        self.stems_taken = [float(np.minimum(n[all_stems], DISCOUNT).sum()) for n in self.n]
+
+    def _places(self, items: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.items, items)
+        return np.where(np.append(self.items, 0)[at] == items, at, len(self.items)) if len(self.items) else at
+
+    def log_ratios(self, said: _Said, n_docs: int, own: np.ndarray | None = None) -> np.ndarray:
+        """log P(text | toxic) - log P(text | ordinary) per word of each text.
+
+        ``own`` gives the classes of training texts; the words of each are then left out of the counts.
         """
-        shared = np.clip((self.word_docs[word] + 0.5) / (self.stem_words[stem] + 1.0), 1e-9, 1.0)
+        stem, word = self._places(said.stem), self._places(said.word)
+        shared = np.clip((self.docs[word] + 0.5) / (self.words[stem] + 1.0), 1e-9, 1.0)
+        stem_shared = (self.docs[stem] + 0.5) / self.stem_docs
+        if own is not None:
+            _, first, group = np.unique(_in_doc(said.doc, said.stem), return_index=True, return_inverse=True)
         out = []
         for label in (0, 1):
-            n_stem, n_word, total = self.stem[label][stem], self.word[label][word], self.totals[label]
-            kinds, stem_kinds = self.kinds[label][stem], self.stem_kinds[label]
-            if own and own[0] == label:
-                n_stem, n_word, total = n_stem - own[1], n_word - own[2], total - len(stem)
-                # Stems and words that only this text has are no kinds without it.
-                _, place = np.unique(stem, return_inverse=True)
-                kinds = kinds - np.bincount(place, (n_word <= 0) / own[2])[place]
-                stem_kinds = stem_kinds - ((n_stem <= 0) / own[1]).sum()
-            n_stem = np.maximum(n_stem, 1e-3)
-            n_word = np.minimum(n_word, n_stem)  # words of other stems may share its slot
-            by_stem = np.maximum(n_stem - DISCOUNT, 0) + (DISCOUNT * stem_kinds + PRIOR * total) * self.stem_shared[stem]
-            by_word = np.maximum(n_word - DISCOUNT, 0) + (DISCOUNT * np.clip(kinds, np.minimum(n_stem, 1), n_stem) + PRIOR * n_stem) * shared
+            n_stem, n_word, taken = (a[label].astype(np.float64) for a in (self.n[:, stem], self.n[:, word], self.taken[:, stem]))
+            total, stems_taken = self.totals[label], self.stems_taken[label]
+            if own is not None:
+                less = said.times * self.scale[label] * (own[said.doc] == label)
+                rest, stem_rest = n_word - less, n_stem - np.bincount(group, less)[group]
+                taken = taken - np.bincount(group, np.minimum(n_word, DISCOUNT) - np.minimum(rest, DISCOUNT))[group]
+                fewer = (np.minimum(n_stem, DISCOUNT) - np.minimum(stem_rest, DISCOUNT))[first]
+                total = total - np.bincount(said.doc, less, n_docs)[said.doc]
+                stems_taken = stems_taken - np.bincount(said.doc[first], fewer, n_docs)[said.doc]
+                n_word, n_stem = rest, stem_rest
+            total, n_stem = np.maximum(total, 1e-3), np.maximum(n_stem, 1e-3)
+            # Without any counts, all of the weight goes to the shared ones.
+            stems_taken = np.clip(stems_taken, np.minimum(total, DISCOUNT), total)
+            taken = np.clip(taken, np.minimum(n_stem, DISCOUNT), n_stem)
+            by_stem = np.maximum(n_stem - DISCOUNT, 0) + (stems_taken + PRIOR * total) * stem_shared
+            by_word = np.maximum(n_word - DISCOUNT, 0) + (taken + PRIOR * n_stem) * shared
             out.append(np.log(by_stem / total) + np.log(by_word / n_stem))
         ratio = out[1] - out[0]
-        return np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN, 0)
+        ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN, 0)
+        return np.bincount(said.doc, ratio * said.times, n_docs) / np.maximum(np.bincount(said.doc, said.times, n_docs), 1)
 
 
 def score_toxicity(
@@ -146,33 +183,30 @@ def score_toxicity(
         known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for label in (0, 1)
     )
     chosen = ordinary.union(toxic)
-    training = texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
+    training = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", "label"), "toxicity_training")
     classes = (
-        training.mapInArrow(_class_counts, "slot long, stem_0 long, stem_1 long, word_0 long, word_1 long, parent long")
-        .groupBy("slot")
-        .agg(*[F.sum(c).alias(c) for c in ("stem_0", "stem_1", "word_0", "word_1")], F.max("parent").alias("parent"))
+        training.mapInArrow(_class_counts, "item long, stem long, n_0 long, n_1 long")
+        .groupBy("item")
+        .agg(F.first("stem").alias("stem"), F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"))
     )
+    classes = materialize(classes, "toxicity_classes")
     corpus = (
         texts.select("text")
-        .mapInArrow(_corpus_counts, "slot long, stem_docs long, word_docs long, stem_words long")
-        .groupBy("slot")
-        .agg(*[F.sum(c).alias(c) for c in ("stem_docs", "word_docs", "stem_words")])
+        .mapInArrow(_corpus_counts, "item long, docs long, words long")
+        .groupBy("item")
+        .agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
     )
-    models = sent(ClassModels(_dense(classes), _dense(corpus)))
+    corpus = materialize(corpus, "toxicity_corpus")
+    stems = corpus.where("words > 0").agg(F.coalesce(F.sum("docs"), F.lit(0)), F.count(F.lit(1))).first()
+    seen = classes.select("item").union(classes.select("stem")).distinct()
+    models = sent(ClassModels(classes.toPandas(), corpus.join(seen, "item").toPandas(), *stems))
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ratios, labels = [], batch.column(1).to_pylist()
+            ratios, labels = [np.zeros(0)], batch.column(1).to_numpy()
             for start, end in slices(batch.column(0)):
-                doc, stem, word = _slots(batch.column(0).slice(start, end - start))
-                for i, (a, b) in enumerate(zip(*[np.searchsorted(doc, np.arange(end - start), side) for side in ("left", "right")], strict=True)):
-                    counts = []
-                    for slot in (stem[a:b], word[a:b]):
-                        _, inverse, count = np.unique(slot, return_inverse=True, return_counts=True)
-                        counts.append(count[inverse])
-                    ratio = models.value.log_ratio(stem[a:b], word[a:b], (labels[start + i], *counts))
-                    ratios.append(float(ratio.mean()) if b > a else 0.0)
-            yield pa.RecordBatch.from_arrays([pa.array(ratios, pa.float64()), batch.column(1)], names=["ratio", "label"])
+                ratios.append(models.value.log_ratios(_said(batch.column(0).slice(start, end - start)), end - start, labels[start:end]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ratios)), batch.column(1)], names=["ratio", "label"])
 
     held = training.mapInArrow(left_out, "ratio double, label int").toPandas()
     # Ratios per word are small; in hundredths, the ridge hardly weighs on them.
@@ -182,9 +216,7 @@ def score_toxicity(
         for batch in batches:
             ratios = [np.zeros(0)]
             for start, end in slices(batch.column(1)):
-                doc, stem, word = _slots(batch.column(1).slice(start, end - start))
-                total = np.bincount(doc, models.value.log_ratio(stem, word), end - start)
-                ratios.append(total / np.maximum(np.bincount(doc, minlength=end - start), 1))
+                ratios.append(models.value.log_ratios(_said(batch.column(1).slice(start, end - start)), end - start))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(ratios))], names=["doc_id", "log_ratio"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("log_ratio", T.DoubleType())])
