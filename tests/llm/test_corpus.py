@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from velocast.llm import token_output
 from velocast.llm.decontamination import find_benchmark_text
@@ -212,6 +213,18 @@ def test_toxicity_counts_every_word_by_itself(spark):
     assert len(words) == 300_000 and (words["docs"] == 1).all()
 
 
+def test_toxicity_learns_from_all_labels_of_the_larger_class(spark):
+    """Scores follow ordinary labels beyond the number of toxic ones; all words are invented."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(100)]
+    rows = [(i, " ".join([*rng.choices(words, k=40), *["quimp"] * (5 * (i < 10))]), int(i < 10)) for i in range(200)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    known = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
+    as_many = known.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(10).union(known.where("toxic = 1"))
+    every, few = (_by_id(score_toxicity(docs, k)) for k in (known, as_many))
+    assert any(abs(every[i].log_ratio - few[i].log_ratio) > 1e-6 for i in every)
+
+
 def test_quality_scores_follow_labels(docs, texts, labels):
     found = _by_id(score_quality(docs, labels))
     assert set(found) == set(texts) and all(0 <= r.score <= 1 for r in found.values())

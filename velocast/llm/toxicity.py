@@ -114,7 +114,9 @@ class ClassModels:
         self.docs, self.words = docs.astype(np.float32), words.astype(np.float32)
         self.stem_docs = stem_docs + 0.5 * stems
         counts = [classes[c].to_numpy(np.float64) for c in ("n_0", "n_1")]
-        self.scale = np.ones(2)
+        least = min(c.sum() for c in counts)
+        # The larger class counts as if it had as many words as the other, so that discounts weigh the same in both.
+        self.scale = np.array([least / c.sum() if least else 1.0 for c in counts])
         self.n, self.taken = np.zeros((2, size), np.float32), np.zeros((2, size), np.float32)
         for i, count in enumerate(counts):
             count = count * self.scale[i]
@@ -169,18 +171,15 @@ def score_toxicity(
     """``doc_id``, ``log_ratio`` (per word) and ``score`` (0 to 1) of every text.
 
     ``labels`` holds the ids and labels (1 toxic, 0 ordinary) to learn from; up to ``TRAIN_DOCS`` of
-    each class are used. Only texts enter a score. Null and empty texts get a log ratio of 0; rows
+    each class are used, and both classes weigh the same. Only texts enter a score. Null and empty texts get a log ratio of 0; rows
     of ``labels`` with a null id or label are ignored; repeated rows are scored alike; without labels
     of both classes all scores follow from the shared counts. An empty table gives no rows.
     """
     sent = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).dropna().distinct()
-    # Both classes learn from equally many texts, so that discounts weigh the same in both.
-    rows = [known.where(F.col("label") == label).limit(TRAIN_DOCS).count() for label in (0, 1)]
-    size = min(rows) or max(rows)
     ordinary, toxic = (
-        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for label in (0, 1)
+        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCS) for label in (0, 1)
     )
     chosen = ordinary.union(toxic)
     training = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", "label"), "toxicity_training")
