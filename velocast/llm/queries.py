@@ -19,6 +19,7 @@ from velocast.llm.substring_dedup import remove_repeated_strings
 from velocast.llm.token_counts import count_tokens
 from velocast.llm.token_output import read_tokens, write_tokens
 from velocast.llm.toxicity import score_toxicity
+from velocast.llm.word_table import decode_ids, encode_texts
 
 TOKEN_LIMIT = 512
 
@@ -106,3 +107,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that appeared before it or earlier in it."""
     return remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests of both."""
+    return decode_ids(encode_texts(_table(spark, folder, "documents"))).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
