@@ -1,8 +1,8 @@
 """Byte-level BPE by a table of distinct words, and back through a table of pieces.
 
 No token reaches past a word of the tokenizer's own pattern, so a corpus needs each distinct word
-encoded only once. Texts are cut into blocks whose words are numbered; the ids of a block's words
-are joined to it from the table of all distinct words, and every position then takes the ids of its
+encoded only once. Texts are cut into blocks, each with a table of its distinct words; equal words of
+all blocks meet, are encoded once and go back, and every position then takes the ids of its
 word's number. Only distinct words are shuffled, never texts or single positions. Decoding
 takes the bytes of each id from the vocabulary in the same way.
 """
@@ -28,7 +28,7 @@ _SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x
 #: The split pattern that all byte-level BPE files of this kind use.
 _WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: Words in a block, unless one text alone has more.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 23
 
 
 def _take_runs(table: pa.Array, numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -128,18 +128,25 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def encode_words(words: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """``word`` and its ``ids`` (4-byte little-endian numbers) for a table of distinct words."""
-    content = words.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_file, "byte_bpe_50k.json"))
+def encode_words(listed: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """``block``, ``number`` and ``ids`` (4-byte little-endian numbers) of every word of every block.
+
+    Equal words of all blocks meet in one task, in a row, so that each distinct word is encoded once
+    (and once more where a batch of rows ends within its run). A word comes once from each block,
+    however often texts say it.
+    """
+    content = listed.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_file, "byte_bpe_50k.json"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(content.value)
         for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
+            coded = batch.column(2).dictionary_encode()
+            found = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
             ids = pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["word", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids.take(coded.indices)], names=["block", "number", "ids"])
 
-    return words.select("word").mapInArrow(encode, "word string, ids binary")
+    together = listed.select("block", "number", "word").repartition("word").sortWithinPartitions("word")
+    return together.mapInArrow(encode, "block long, number int, ids binary")
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,8 +161,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     """
     blocks = materialize(split_words(docs, tokenizer_file, id_col, text_col), "word_blocks")
     listed = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    table = materialize(encode_words(listed.select("word").distinct(), tokenizer_file), "word_table")
-    found = listed.join(table, "word").groupBy("block").agg(F.collect_list(F.struct("number", "ids")).alias("found"))
+    found = encode_words(listed, tokenizer_file).groupBy("block").agg(F.collect_list(F.struct("number", "ids")).alias("found"))
     schema = T.StructType(
         [
             T.StructField("doc_id", docs.schema[id_col].dataType),
