@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from velocast.session import fresh_path
@@ -17,3 +19,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     schema = df.schema
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def materialize_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``materialize``, in buckets by ``key``: a join on it then moves only the other side.
+
+    Spark keeps bucketing with a table's name, so the files are also listed in the catalog.
+    """
+    session = df.sparkSession
+    table = f"corpus_{name}_{uuid.uuid4().hex}"
+    buckets = int(session.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.write.option("compression", "zstd").option("path", fresh_path(session, "corpus", name))
+    writer.bucketBy(buckets, key).saveAsTable(table)
+    return session.table(table)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.llm.storage import materialize
+from velocast.llm.storage import materialize_by
 from velocast.llm.tokenizing import load_tokenizer, tokenizer_json
 
 #: White space as the tokenizer sees it; Java's own class has ASCII only.
@@ -159,7 +159,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     A null text counts as empty and has no ids; repeated rows and null ids are encoded each; an
     empty table gives no rows; further columns of ``docs`` are ignored.
     """
-    blocks = materialize(split_words(docs, tokenizer_file, id_col, text_col), "word_blocks")
+    blocks = materialize_by(split_words(docs, tokenizer_file, id_col, text_col), "word_blocks", "block")
     listed = blocks.select("block", F.posexplode("words").alias("number", "word"))
     found = encode_words(listed, tokenizer_file).groupBy("block").agg(F.collect_list(F.struct("number", "ids")).alias("found"))
     schema = T.StructType(
