@@ -1,15 +1,16 @@
 """Byte-level BPE by a table of distinct words, and back through a table of pieces.
 
 No token reaches past a word of the tokenizer's own pattern, so a corpus needs each distinct word
-encoded only once. Texts are cut into blocks, each with a table of its distinct words; equal words of
-all blocks meet, are encoded once and go back, and every position then takes the ids of its
-word's number. Only distinct words are shuffled, never texts or single positions. Decoding
+encoded only once. Texts are cut into blocks, each with a table of its distinct words, which is dealt
+into parts by a hash. Equal words of all blocks meet in a part, are encoded once and go back, and every
+position then takes the ids of its word's number. Only distinct words are shuffled, never texts or single positions. Decoding
 takes the bytes of each id from the vocabulary in the same way.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocast.llm.storage import materialize_by
-from velocast.llm.tokenizing import load_tokenizer, tokenizer_json
+from velocast.llm.tokenizing import load_tokenizer, tokenizer_json, word_memory
 
 #: White space as the tokenizer sees it; Java's own class has ASCII only.
 _SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: The split pattern that all byte-level BPE files of this kind use.
 _WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: Words in a block, unless one text alone has more.
-BLOCK_WORDS = 1 << 23
+BLOCK_WORDS = 1 << 22
+#: Parts of the word table for each partition of a shuffle, so that partitions get about as many.
+PARTS = 4
 
 
 def _take_runs(table: pa.Array, numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -43,6 +46,19 @@ def _binary(values: pa.Array) -> pa.Array:
     return values.cast(pa.binary())
 
 
+def _pack(values: pa.Array) -> bytes:
+    """A column as compressed bytes."""
+    sink = pa.BufferOutputStream()
+    batch = pa.record_batch([values], names=["values"])
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(data: pa.Buffer) -> pa.Array:
+    return pa.ipc.open_stream(data).read_next_batch().column(0)
+
+
 def _needs_library(text: Column, specials: list[str]) -> Column:
     """Texts with special tokens, or with characters that are newer than Java's tables."""
     found = text.rlike(r"\p{Cn}")
@@ -71,9 +87,10 @@ def split_words(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     """Blocks of texts as numbered words.
 
     Returns ``block``, ``doc_ids`` and ``n_words`` (one entry per text), ``words`` (the block's
-    distinct words) and ``places`` (for each word of each text its number in ``words``, as 4-byte
-    numbers whose first bytes come first, then all second bytes, and so on).
+    distinct words, packed by part) and ``places`` (for each word of each text its number in ``words``,
+    as 4-byte numbers whose first bytes come first, then all second bytes, and so on).
     """
+    parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     content = tokenizer_json(tokenizer_file, "byte_bpe_50k.json")
     specials = [t["content"] for t in json.loads(content)["added_tokens"]]
     shared = docs.sparkSession.sparkContext.broadcast(content)
@@ -89,7 +106,7 @@ def split_words(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
             T.StructField("block", T.LongType()),
             T.StructField("doc_ids", T.ArrayType(rows.schema["doc_id"].dataType)),
             T.StructField("n_words", T.ArrayType(T.IntegerType())),
-            T.StructField("words", T.ArrayType(T.StringType())),
+            T.StructField("words", T.ArrayType(T.BinaryType())),
             T.StructField("places", T.BinaryType()),
         ]
     )
@@ -108,13 +125,19 @@ def split_words(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
                 before = ends[at - 1] if at else 0
                 end = max(at + 1, int(np.searchsorted(ends, before + BLOCK_WORDS, "right")))
                 coded = words.slice(at, end - at).flatten().dictionary_encode()
-                places = coded.indices.to_numpy().astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+                part = np.array([zlib.crc32(w) % parts for w in coded.dictionary.cast(pa.binary()).to_pylist()], np.int64)
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                words_by_part = coded.dictionary.take(pa.array(order))
+                number_of = np.empty(len(order), "<u4")
+                number_of[order] = np.arange(len(order))
+                places = number_of[coded.indices.to_numpy()].view(np.uint8).reshape(-1, 4).T.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([block], pa.int64()),
                         _one_list(batch.column(0).slice(at, end - at)),
                         _one_list(pa.array(counts[at:end], pa.int32())),
-                        _one_list(coded.dictionary),
+                        _one_list(pa.array([_pack(words_by_part[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())),
                         pa.array([places], pa.binary()),
                     ],
                     names=schema.names,
@@ -129,24 +152,25 @@ def _one_list(values: pa.Array) -> pa.Array:
 
 
 def encode_words(listed: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """``block``, ``number`` and ``ids`` (4-byte little-endian numbers) of every word of every block.
+    """``block``, ``part`` and ``ids`` of the words in every part of every block, packed in their order.
 
-    Equal words of all blocks meet in one task, in a row, so that each distinct word is encoded once
-    (and once more where a batch of rows ends within its run). A word comes once from each block,
-    however often texts say it.
+    Parts with one number meet in one task, which encodes each of their distinct words once, however many
+    blocks have it; only if a task's words outgrow its memory, it starts that afresh.
     """
     content = listed.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_file, "byte_bpe_50k.json"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(content.value)
+        tokenizer, memory = load_tokenizer(content.value), word_memory(content.value, "ids")
+        library = lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         for batch in batches:
-            coded = batch.column(2).dictionary_encode()
-            found = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids.take(coded.indices)], names=["block", "number", "ids"])
+            packed = []
+            for part in batch.column(2):
+                words = _unpack(part.as_buffer()).to_pylist()
+                memory.learn(set(words), library)
+                packed.append(_pack(pa.array([memory[w] for w in words], pa.binary())))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], names=["block", "part", "ids"])
 
-    together = listed.select("block", "number", "word").repartition("word").sortWithinPartitions("word")
-    return together.mapInArrow(encode, "block long, number int, ids binary")
+    return listed.select("block", "part", "words").repartition("part").mapInArrow(encode, "block long, part int, ids binary")
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,8 +184,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     empty table gives no rows; further columns of ``docs`` are ignored.
     """
     blocks = materialize_by(split_words(docs, tokenizer_file, id_col, text_col), "word_blocks", "block")
-    listed = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    found = encode_words(listed, tokenizer_file).groupBy("block").agg(F.collect_list(F.struct("number", "ids")).alias("found"))
+    listed = blocks.select("block", F.posexplode("words").alias("part", "words"))
+    found = encode_words(listed, tokenizer_file).groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("found"))
     schema = T.StructType(
         [
             T.StructField("doc_id", docs.schema[id_col].dataType),
@@ -174,15 +198,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
         for batch in batches:
             for row in range(batch.num_rows):
                 doc_ids, n_words, places, words = (batch.column(c).slice(row, 1) for c in range(4))
-                words = words.flatten()
-                order = np.empty(len(words), np.int64)
-                order[words.field(0).to_numpy()] = np.arange(len(words))
+                table = pa.concat_arrays([_unpack(part.as_buffer()) for part in words.flatten().field(1)])
                 numbers = np.frombuffer(places[0].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-                ids = _take_runs(words.field(1), order[numbers], n_words.flatten().to_numpy())
+                ids = _take_runs(table, numbers, n_words.flatten().to_numpy())
                 sizes = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays([doc_ids.flatten(), sizes, _binary(ids)], names=schema.names)
 
-    numbered = blocks.select("block", "doc_ids", "n_words", "places").join(found, "block", "left")
+    numbered = blocks.select("block", "doc_ids", "n_words", "places").join(found, "block")
     return numbered.select("doc_ids", "n_words", "places", "found").mapInArrow(assemble, schema)
 
 
