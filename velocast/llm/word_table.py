@@ -32,6 +32,8 @@ _WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{
 BLOCK_WORDS = 1 << 22
 #: Parts of the word table for each partition of a shuffle, so that partitions get about as many.
 PARTS = 4
+#: Words, or else ids, that are put together at a time.
+SLICE = 1 << 19
 
 
 def _take_runs(table: pa.Array, numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -46,6 +48,15 @@ def _binary(values: pa.Array) -> pa.Array:
     return values.cast(pa.binary())
 
 
+def _slices(counts: np.ndarray, size: int) -> Iterator[tuple[int, int, int, int]]:
+    """Ranges of rows with ``size`` items at most, or one row, and the range of their items."""
+    ends, at = np.concatenate([[0], np.cumsum(counts)]), 0
+    while at < len(counts):
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
+        yield at, end, int(ends[at]), int(ends[end])
+        at = end
+
+
 def _pack(values: pa.Array) -> bytes:
     """A column as compressed bytes."""
     sink = pa.BufferOutputStream()
@@ -120,10 +131,7 @@ def split_words(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
                 found = [None if t is None else _library_words(tokenizer, specials, t) for t in batch.column(2).to_pylist()]
                 words = pc.coalesce(words, pa.array(found, words.type))
             counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-            ends, at = np.cumsum(counts), 0
-            while at < len(counts):
-                before = ends[at - 1] if at else 0
-                end = max(at + 1, int(np.searchsorted(ends, before + BLOCK_WORDS, "right")))
+            for at, end, *_ in _slices(counts, BLOCK_WORDS):
                 coded = words.slice(at, end - at).flatten().dictionary_encode()
                 part = np.array([zlib.crc32(w) % parts for w in coded.dictionary.cast(pa.binary()).to_pylist()], np.int64)
                 order = np.argsort(part, kind="stable")
@@ -142,7 +150,7 @@ def split_words(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
                     ],
                     names=schema.names,
                 )
-                block, at = block + 1, end
+                block += 1
 
     return rows.mapInArrow(number, schema)
 
@@ -200,9 +208,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
                 doc_ids, n_words, places, words = (batch.column(c).slice(row, 1) for c in range(4))
                 table = pa.concat_arrays([_unpack(part.as_buffer()) for part in words.flatten().field(1)])
                 numbers = np.frombuffer(places[0].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-                ids = _take_runs(table, numbers, n_words.flatten().to_numpy())
-                sizes = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([doc_ids.flatten(), sizes, _binary(ids)], names=schema.names)
+                doc_ids, counts = doc_ids.flatten(), n_words.flatten().to_numpy()
+                for at, end, first, last in _slices(counts, SLICE):
+                    ids = _take_runs(table, numbers[first:last], counts[at:end])
+                    sizes = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+                    yield pa.RecordBatch.from_arrays([doc_ids.slice(at, end - at), sizes, _binary(ids)], names=schema.names)
 
     numbered = blocks.select("block", "doc_ids", "n_words", "places").join(found, "block")
     return numbered.select("doc_ids", "n_words", "places", "found").mapInArrow(assemble, schema)
@@ -249,11 +259,12 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None, ids_col: s
         pieces = piece_table(content.value)
         pieces = pa.concat_arrays([pieces, pa.array([b""], pa.binary())])
         for batch in batches:
-            ids = pc.fill_null(batch.column(at), b"").cast(pa.large_binary())
-            ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset : ids.offset + len(ids) + 1]
-            numbers = np.frombuffer(ids.buffers()[2] or b"", "<u4", (ends[-1] - ends[0]) // 4, ends[0])
-            text = _as_text(_take_runs(pieces, np.minimum(numbers, len(pieces) - 1), np.diff(ends) // 4))
-            kept = [c for c, name in zip(batch.columns, columns, strict=True) if name != "decoded"]
-            yield pa.RecordBatch.from_arrays([*kept, text], names=schema.names)
+            sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False) // 4
+            for first, last, *_ in _slices(sizes, SLICE):
+                part = batch.slice(first, last - first)
+                ids = np.frombuffer(b"".join(x.as_buffer() for x in part.column(at) if x.is_valid), "<u4")
+                text = _as_text(_take_runs(pieces, np.minimum(ids, len(pieces) - 1), sizes[first:last]))
+                kept = [c for c, name in zip(part.columns, columns, strict=True) if name != "decoded"]
+                yield pa.RecordBatch.from_arrays([*kept, text], names=schema.names)
 
     return encoded.mapInArrow(decode, schema)
