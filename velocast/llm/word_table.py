@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocast.llm.storage import materialize_by
-from velocast.llm.tokenizing import load_tokenizer, tokenizer_json, word_memory
+from velocast.llm.tokenizing import WordMemory, load_tokenizer, tokenizer_json
 
 #: White space as the tokenizer sees it; Java's own class has ASCII only.
 _SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -168,7 +168,7 @@ def encode_words(listed: DataFrame, tokenizer_file: str | None = None) -> DataFr
     content = listed.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_file, "byte_bpe_50k.json"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, memory = load_tokenizer(content.value), word_memory(content.value, "ids")
+        tokenizer, memory = load_tokenizer(content.value), WordMemory()
         library = lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         for batch in batches:
             packed = []
