@@ -11,6 +11,7 @@ from velocast.functions.calendar import date_part_columns, day_part_columns, wee
 from velocast.functions.geodesic import geodesic_distance_km, geodesic_km
 from velocast.functions.rider import age_band_columns, gender_code, user_type_code
 from velocast.operators import evaluation, stats
+from velocast.plans import stages
 from velocast.plans.stages import LabelIndexer, MeanImputer
 
 
@@ -187,16 +188,12 @@ def test_geodesic_invalid_and_symmetry(spark):
     assert abs(out[4] - 7.611168316) < 1e-6
 
 
-def test_large_dictionary_uses_a_lookup_join(spark):
-    from velocast.plans import stages
-
-    labels = [f"label-{i:04d}" for i in range(stages.CASE_LABEL_LIMIT + 50)]
-    df = spark.createDataFrame([(lb,) for lb in labels] + [(labels[3],), (None,), ("unknown",)], "g string")
-    model = LabelIndexer(inputCol="g", outputCol="gi").fit(df)
-    assert model.getLabels()[0] == labels[3]
+@pytest.mark.parametrize("n", [31, 33, 300])
+def test_labels_become_ranks_however_many_there_are(spark, n):
+    labels = [f"label-{i:04d}" for i in range(n)]
+    df = spark.createDataFrame([(x,) for x in [*labels, None, "unknown"]], "g string")
+    model = stages.LabelIndexerModel(inputCol="g", outputCol="gi", labels=labels)
     out = model.transform(df)
-    assert "ml_attr" not in out.schema["gi"].metadata
-    got = {r.g: r.gi for r in out.collect()}
-    assert len(got) == len(labels) + 1 and got[labels[3]] == 0.0 and got[labels[0]] == 1.0
-    small = LabelIndexer(inputCol="g", outputCol="gi").fit(df.where(F.col("g") < "label-0005"))
-    assert small.transform(df).schema["gi"].metadata["ml_attr"]["type"] == "nominal"
+    assert {r.g: r.gi for r in out.collect()} == {x: float(i) for i, x in enumerate(labels)}
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
+    assert not out.schema["gi"].metadata

@@ -26,6 +26,7 @@ from velocast.plans.modeling import (
     SEED,
     assemble,
     feature_assembler,
+    features_as_array,
     fit_regressor,
     model_features,
     model_settings,
@@ -99,25 +100,18 @@ class DurationJobResult:
 
 
 def predict_trip_durations_job(
-    spark: SparkSession,
-    history_path: str,
-    batch_path: str,
-    output_path: str,
-    model_base: str | None = None,
-    mode: str = "errorifexists",
+    spark: SparkSession, history: DataFrame, batch: DataFrame, output_path: str, model_base: str, mode: str = "errorifexists"
 ) -> DurationJobResult:
     """Train on the history, report held-out error, save the model, score and write the batch.
 
-    The scored batch (every batch row, unchanged, plus ``prediction``) is written as CSV
-    with a header and microsecond timestamps under ``output_path`` with save ``mode``,
-    and returned as read back from there.
+    Both tables may come from any source. The scored batch (every batch row, unchanged, plus ``prediction``)
+    is written as CSV with a header and microsecond timestamps under ``output_path`` with save ``mode``,
+    and returned as read back from there. The model becomes a new version under ``model_base``.
     """
-    history = read_trips(spark, history_path)
-    batch = read_trips(spark, batch_path)
     trained = train_duration_model(history)
     metrics = held_out_metrics(trained.model, history)
     log.info("held-out n=%s rmse=%.3f r2=%.6f", metrics["n"], metrics["rmse"] or float("nan"), metrics["r2"] or float("nan"))
-    model_path = store.save_version(spark, trained.model, model_base or duration_model_path(spark, history_path), metrics)
+    model_path = store.save_version(spark, trained.model, model_base, metrics)
     scored = score_keeping_rows(store.load_version(model_path), batch)
     write_trips_csv(scored, output_path, mode)
     return DurationJobResult(read_trips_csv(spark, output_path, SCORED_SCHEMA), metrics, model_path, output_path)
@@ -152,6 +146,13 @@ def held_out_predictions(assembled: DataFrame, kind: str, seed: int = SEED) -> D
     return model.transform(test).select(TRIP_KEY, LABEL, PREDICTION)
 
 
+def held_out_details(assembled: DataFrame, kind: str = "gbt", seed: int = SEED) -> DataFrame:
+    """Held-out trip_id, duration_sec, the model's features as an array, and prediction."""
+    model = fit_regressor(kind, assembled.where("is_train"), seed)
+    scored = model.transform(assembled.where(~F.col("is_train")))
+    return scored.select(TRIP_KEY, LABEL, features_as_array().alias(FEATURES), PREDICTION)
+
+
 def split_metrics(assembled: DataFrame, kind: str = "gbt", seed: int = SEED) -> DataFrame:
     """One row: n_train, n_test, and held-out rmse and r2, computed in one pass."""
     model = fit_regressor(kind, assembled.where("is_train"), seed)

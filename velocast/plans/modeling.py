@@ -34,9 +34,11 @@ SEED = 42
 #: Rows in a leaf of any tree, at least: a few multi-day trips would otherwise get leaves of their own,
 #: which cost more on unseen trips than they explain.
 MIN_LEAF_ROWS = 50
-#: Partitions of the training frame. Tree learners sample split candidates per partition, so a fixed
-#: number makes a model the same on every machine; raise it along with the training data.
+#: Partitions of the training frame: so many at least, and one more for each further ``PARTITION_ROWS``.
+#: Tree learners sample split candidates per partition, so a number that only depends on the rows makes
+#: a model the same on every machine.
 TRAIN_PARTITIONS = 16
+PARTITION_ROWS = 250_000
 MODEL_KINDS = ("linear", "decision_tree", "random_forest", "gbt")
 
 
@@ -61,34 +63,34 @@ def features_as_array(col: str = FEATURES) -> Column:
     return vector_to_array(F.col(col), "float64")
 
 
-def regressor(kind: str, seed: int = SEED, label: str = LABEL):
+def regressor(kind: str, seed: int = SEED, label: str = LABEL, max_depth: int = 5, min_leaf_rows: int = MIN_LEAF_ROWS):
     common = {"featuresCol": FEATURES, "labelCol": label, "predictionCol": PREDICTION}
     if kind == "linear":
         return LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, **common)
     if kind == "decision_tree":
         return DecisionTreeRegressor(
-            maxDepth=5, maxBins=32, impurity="variance", minInstancesPerNode=MIN_LEAF_ROWS, seed=seed, **common
+            maxDepth=max_depth, maxBins=32, impurity="variance", minInstancesPerNode=min_leaf_rows, seed=seed, **common
         )
     if kind == "random_forest":
         return RandomForestRegressor(
             numTrees=20,
-            maxDepth=5,
+            maxDepth=max_depth,
             maxBins=32,
             impurity="variance",
             featureSubsetStrategy="onethird",
             bootstrap=True,
-            minInstancesPerNode=MIN_LEAF_ROWS,
+            minInstancesPerNode=min_leaf_rows,
             seed=seed,
             **common,
         )
     if kind == "gbt":
         return GBTRegressor(
             maxIter=15,
-            maxDepth=5,
+            maxDepth=max_depth,
             stepSize=0.1,
             lossType="squared",
             maxBins=32,
-            minInstancesPerNode=MIN_LEAF_ROWS,
+            minInstancesPerNode=min_leaf_rows,
             seed=seed,
             **common,
         )
@@ -99,10 +101,10 @@ def model_settings(kind: str = "gbt") -> str:
     """A short key of everything but the data that a saved model depends on."""
     model = regressor(kind)
     settings = sorted(f"{p.name}={v}" for p, v in model.extractParamMap().items())
-    return hashlib.sha1("\n".join([*settings, f"partitions={TRAIN_PARTITIONS}"]).encode()).hexdigest()[:12]
+    return hashlib.sha1("\n".join([*settings, f"partitions={TRAIN_PARTITIONS},{PARTITION_ROWS}"]).encode()).hexdigest()[:12]
 
 
-def training_frame(train: DataFrame, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
+def training_frame(train: DataFrame, rows: int) -> DataFrame:
     """The narrow (features, label) frame in a layout that depends on the trips alone.
 
     Rows are dealt out by a hash of the trip key and sorted by it, whatever files, partitions or
@@ -110,26 +112,28 @@ def training_frame(train: DataFrame, partitions: int = TRAIN_PARTITIONS) -> Data
     """
     return (
         train.select(TRIP_KEY, FEATURES, LABEL)
-        .repartition(partitions, TRIP_KEY)
+        .repartition(max(TRAIN_PARTITIONS, -(-rows // PARTITION_ROWS)), TRIP_KEY)
         .sortWithinPartitions(TRIP_KEY, LABEL)
         .select(FEATURES, LABEL)
     )
 
 
-def fit_regressor(kind: str, train: DataFrame, seed: int = SEED):
+def fit_regressor(kind: str, train: DataFrame, seed: int = SEED, **settings):
     """Fits on an assembled (features, label) frame, cached only while fitting.
 
-    Tree learners read their input several times (split sampling, binning); caching the
-    narrow two-column frame avoids recomputing the preparation for each pass. Boosting
-    checkpoints its growing lineage to the session's reliable checkpoint folder every
-    10 rounds, so a lost executor costs at most those rounds.
+    ``settings`` are those of :func:`regressor`. Tree learners read their input several times (split
+    sampling, binning); caching the narrow frame avoids recomputing the preparation for each pass, and
+    for counting its rows. Boosting checkpoints its growing lineage to the session's reliable
+    checkpoint folder every 10 rounds, so a lost executor costs at most those rounds.
     """
     ensure_checkpoint_dir(train.sparkSession)
-    narrow = training_frame(train).persist()
+    assembled = train.select(TRIP_KEY, FEATURES, LABEL).persist()
+    narrow = training_frame(assembled, assembled.count()).persist()
     try:
-        return regressor(kind, seed).fit(narrow)
+        return regressor(kind, seed, **settings).fit(narrow)
     finally:
         narrow.unpersist()
+        assembled.unpersist()
 
 
 def score_keeping_rows(

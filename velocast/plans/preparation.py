@@ -19,7 +19,7 @@ without refitting.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocast.plans.stages import (
@@ -35,7 +35,7 @@ from velocast.plans.stages import (
     StationDistance,
     TripStage,
 )
-from velocast.schema import BIRTH_YEAR, GENDER, LABEL, USER_TYPE
+from velocast.schema import BIRTH_YEAR, GENDER, LABEL, START_TIME, USER_TYPE
 
 KEEP_FLAG = "__kept"
 MAX_AGE = 110
@@ -57,46 +57,64 @@ def preparation_pipeline(day_in_week: str = "day_of_month") -> Pipeline:
     )
 
 
-def fit_preparation(df: DataFrame) -> PipelineModel:
-    """Fits the birth-year mean and both label dictionaries on ``df`` in two passes.
+def preparation_counts(df: DataFrame, *by: Column | str) -> DataFrame:
+    """Rows by everything that the preparation learns from: labels, birth year and start year.
 
-    Gives the same model as ``preparation_pipeline().fit(df)``, which needs three: the
-    mean (over all rows) and the gender counts (over rows with a gender) come from one
-    aggregation grouped by gender, carrying each group's birth-year sum and count; the
-    user-type counts need the imputed age, so they take a second pass. Both passes are
-    partial-then-final aggregations with one row per distinct label.
+    Counts can be added up: those of single months (``by``) give the state of any run of months without
+    reading a trip again.
     """
-    template = preparation_pipeline().getStages()
+    start_year = F.year(START_TIME).alias("start_year")
+    return df.groupBy(*by, GENDER, USER_TYPE, BIRTH_YEAR, start_year).agg(F.count(F.lit(1)).alias("n"))
+
+
+def fit_from_counts(counts: DataFrame) -> PipelineModel:
+    """The preparation fitted on the rows that ``counts`` stands for.
+
+    The mean birth year comes from all rows, the gender dictionary from those with a gender, and that
+    of user types from those whose age, by the imputed year, is also below the limit.
+    """
+    known = F.when(F.col(BIRTH_YEAR).isNotNull(), F.col("n"))
     by_gender = (
-        df.groupBy(F.col(GENDER).alias("label"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.col(BIRTH_YEAR).cast("long")).alias("year_sum"),
-            F.count(F.col(BIRTH_YEAR)).alias("year_count"),
-        )
+        counts.groupBy(F.col(GENDER).alias("label"))
+        .agg(F.sum("n").alias("n"), F.sum(F.col(BIRTH_YEAR) * known).alias("year_sum"), F.sum(known).alias("year_count"))
         .collect()
     )
-    year_count = sum(r["year_count"] for r in by_gender)
+    year_count = sum(r["year_count"] or 0 for r in by_gender)
     if year_count == 0:
         raise ValueError(f"cannot impute {BIRTH_YEAR!r}: every value is null, so there is no mean")
     mean = sum(r["year_sum"] or 0 for r in by_gender) / year_count
-    genders = sorted((r for r in by_gender if r["label"] is not None), key=lambda r: (-r["n"], r["label"]))
+    birth_year = F.coalesce(F.col(BIRTH_YEAR), F.lit(float(mean)).cast(counts.schema[BIRTH_YEAR].dataType))
+    by_user = (
+        counts.where(F.col(GENDER).isNotNull() & F.col(USER_TYPE).isNotNull() & (F.col("start_year") - birth_year < MAX_AGE))
+        .groupBy(F.col(USER_TYPE).alias("label"))
+        .agg(F.sum("n").alias("n"))
+        .collect()
+    )
+    labels = {name: [r["label"] for r in sorted(rows, key=lambda r: (-r["n"], r["label"])) if r["label"] is not None] for name, rows in ((GENDER, by_gender), (USER_TYPE, by_user))}
     fitted = []
-    for stage in template:
+    for stage in preparation_pipeline().getStages():
         if isinstance(stage, MeanImputer):
             fitted.append(MeanImputerModel(inputCol=BIRTH_YEAR, mean=float(mean)))
-        elif isinstance(stage, LabelIndexer) and stage.getOrDefault(stage.inputCol) == GENDER:
-            fitted.append(
-                LabelIndexerModel(inputCol=GENDER, outputCol=stage.getOrDefault(stage.outputCol), labels=[r["label"] for r in genders])
-            )
         elif isinstance(stage, LabelIndexer):
-            rows = PipelineModel(stages=fitted).transform(df)
-            fitted.append(stage.fit(rows))
+            name = stage.getOrDefault(stage.inputCol)
+            fitted.append(LabelIndexerModel(inputCol=name, outputCol=stage.getOrDefault(stage.outputCol), labels=labels[name]))
         else:
             fitted.append(stage)
     return PipelineModel(stages=[FittedPreparation.of(fitted)])
 
 
+def fit_preparation(df: DataFrame) -> PipelineModel:
+    """Fits the birth-year mean and both label dictionaries on ``df`` in one pass.
+
+    Gives the same model as ``preparation_pipeline().fit(df)``, which needs three.
+    """
+    counts = preparation_counts(df).persist()
+    try:
+        return fit_from_counts(counts)
+    finally:
+        counts.unpersist()
+
+
 def prepare_features(df: DataFrame) -> DataFrame:
     """Prepares a table with state fitted on the table itself."""
     return fit_preparation(df).transform(df)

@@ -188,22 +188,11 @@ class StationDistance(TripStage):
         return df.withColumn(self.getOrDefault(self.outputCol), km.cast("float"))
 
 
-# Dictionaries up to this many labels compile into one CASE expression; larger ones are
-# looked up with a join.
-CASE_LABEL_LIMIT = 256
-# Dictionaries up to this many labels are broadcast for the lookup join (a bounded size).
-BROADCAST_LABEL_LIMIT = 1_000_000
-# Nominal metadata, which lets trees split on categories, only up to the learners' bins.
-NOMINAL_LABEL_LIMIT = 32
-
-
 class LabelIndexerModel(TripStage):
     """Maps each known label to its rank (0.0 = most frequent); unknown and null drop.
 
-    A small dictionary is compiled into a ``CASE`` expression, so lookups stay in
-    generated code; a large one is joined, broadcast while its size allows. Up to 32
-    labels the output carries nominal ML metadata so tree learners may split on it as a
-    category.
+    The rank is the label's position in a constant array, whatever its length, so a lookup stays in
+    generated code and needs no join. Learners see a number in which rarer labels are higher.
     """
 
     inputCol = _param("inputCol", "label column", TypeConverters.toString)
@@ -219,32 +208,12 @@ class LabelIndexerModel(TripStage):
         return list(self.getOrDefault(self.labels))
 
     def index_column(self) -> Column:
-        c = F.col(self.getOrDefault(self.inputCol))
-        expr = None
-        for i, label in enumerate(self.getLabels()):
-            hit = c == F.lit(label)
-            expr = F.when(hit, F.lit(float(i))) if expr is None else expr.when(hit, F.lit(float(i)))
-        return F.lit(None).cast("double") if expr is None else expr
-
-    def _metadata(self) -> dict:
-        labels = self.getLabels()
-        if len(labels) > NOMINAL_LABEL_LIMIT:
-            return {}
-        return {"ml_attr": {"type": "nominal", "name": self.getOrDefault(self.outputCol), "vals": labels}}
+        labels = F.array(*map(F.lit, self.getLabels())).cast("array<string>")
+        found = F.array_position(labels, F.col(self.getOrDefault(self.inputCol)))
+        return F.nullif(found, F.lit(0).cast("long")).cast("double") - 1.0
 
     def derive(self, df):
-        out = self.getOrDefault(self.outputCol)
-        labels = self.getLabels()
-        if len(labels) <= CASE_LABEL_LIMIT:
-            return df.withColumn(out, self.index_column().alias(out, metadata=self._metadata()))
-        name = self.getOrDefault(self.inputCol)
-        table = df.sparkSession.createDataFrame(
-            [(label, float(i)) for i, label in enumerate(labels)], f"`__label` string, `{out}` double"
-        )
-        if len(labels) <= BROADCAST_LABEL_LIMIT:
-            table = F.broadcast(table)
-        joined = df.join(table, F.col(name) == F.col("__label"), "left").drop("__label")
-        return joined.withColumn(out, F.col(out).alias(out, metadata=self._metadata()))
+        return df.withColumn(self.getOrDefault(self.outputCol), self.index_column())
 
     def keep_condition(self):
         return F.col(self.getOrDefault(self.outputCol)).isNotNull()

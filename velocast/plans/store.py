@@ -59,3 +59,27 @@ def load_version(path: str) -> PipelineModel:
 def load_latest(spark: SparkSession, base: str) -> PipelineModel | None:
     path = latest_version(spark, base)
     return None if path is None else load_version(path)
+
+
+def promote(spark: SparkSession, path: str, pointers: str) -> None:
+    """Makes the committed version at ``path`` the model in use.
+
+    The version is named in a new pointer, a single file that appears whole or not at all; until then the
+    model named before stays in use.
+    """
+    target = f"{pointers}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    draft, fs = _fs(spark, f"{target}.draft")
+    out = fs.create(draft, False)
+    out.write(bytearray(path.encode()))
+    out.close()
+    final, _ = _fs(spark, f"{target}.current")
+    if not fs.rename(draft, final):
+        raise OSError(f"could not write {target}.current")
+
+
+def promoted_version(spark: SparkSession, pointers: str) -> str | None:
+    """Path of the model in use, or None."""
+    folder, fs = _fs(spark, pointers)
+    names = [s.getPath().toString() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    current = sorted(n for n in names if n.endswith(".current"))
+    return spark.read.text(current[-1], wholetext=True).first()[0] if current else None

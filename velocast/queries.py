@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from velocast.functions.calendar import date_part_columns, day_part_columns, weekday
 from velocast.functions.geodesic import geodesic_distance_km
 from velocast.functions.rider import age_band_columns, gender_code, rider_age, user_type_code
-from velocast.operators import alignment, distances, projection, split, stats
-from velocast.plans import jobs, store
+from velocast.operators import alignment, distances, distributions, projection, split, stats
+from velocast.plans import jobs, store, studies
 from velocast.plans.modeling import FEATURES, PREDICTION, assemble, features_as_array, model_features
 from velocast.plans.preparation import (
     fit_preparation,
@@ -27,9 +27,10 @@ from velocast.plans.preparation import (
 from velocast.plans.stages import MeanImputer
 from velocast.schema import BIRTH_YEAR, COORDINATES, GENDER, LABEL, TIME_COLUMNS, TRIP_COLUMNS, TRIP_KEY, TRIP_SCHEMA, USER_TYPE
 from velocast.session import dataset_fingerprint, dataset_key, fresh_path, job_path
-from velocast.sources import csv_lines, exports
+from velocast.sources import csv_lines, exports, merged
 from velocast.sources.csv_files import read_trips_csv, write_trips_csv
-from velocast.sources.tables import read_export_lines, read_trips, table_path
+from velocast.sources.tables import read_export_lines, read_feed, read_trips, table_path
+from velocast.streaming import errors as error_stream
 from velocast.streaming import feed as feed_stream
 
 
@@ -281,10 +282,10 @@ def run_duration_job(spark: SparkSession, data_dir: str) -> jobs.DurationJobResu
     """Trains on the history, saves the model and writes the scored batch as CSV."""
     return jobs.predict_trip_durations_job(
         spark,
-        _path(data_dir, "trip_history"),
-        _path(data_dir, "trip_batch"),
+        _history(spark, data_dir),
+        _batch(spark, data_dir),
         output_path=fresh_path(spark, "scored_batches"),
-        mode="errorifexists",
+        model_base=jobs.duration_model_path(spark, _path(data_dir, "trip_history")),
     )
 
 
@@ -293,6 +294,44 @@ def predict_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_duration_job(spark, data_dir).scored
 
 
+def predict_from_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job from CSV to CSV: history from raw exports, batch from CSV files with a header.
+
+    Export lines that can't be parsed are quarantined and train nothing.
+    """
+    lines = _path(data_dir, "trip_export_lines")
+    base = job_path(spark, "csv_jobs", dataset_fingerprint(spark, lines))
+    loaded = exports.load_trip_exports(_lines(spark, data_dir), f"{base}/history", f"{base}/quarantine")
+    incoming = fresh_path(spark, "incoming_batches")
+    write_trips_csv(_batch(spark, data_dir), incoming)
+    job = jobs.predict_trip_durations_job(
+        spark,
+        exports.read_trip_table(spark, loaded.trips_path).select(*TRIP_COLUMNS),
+        read_trips_csv(spark, incoming, TRIP_SCHEMA),
+        output_path=fresh_path(spark, "scored_batches"),
+        model_base=f"{base}/models",
+    )
+    return job.scored
+
+
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model predicts each month when it has only seen earlier ones."""
+    return studies.backtest_by_month(_history(spark, data_dir))
+
+
+def tune_gbt_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of six settings of the boosted model, and the best one's held-out error."""
+    return studies.tune_boosting(_assembled(spark, data_dir))
+
+
+def refresh_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compares the model with one that also learned the latest month, and promotes the better one."""
+    history = _path(data_dir, "trip_history")
+    feed = feed_stream.earliest_per_trip(read_feed(spark, _path(data_dir, "trip_feed"))).select(*TRIP_COLUMNS)
+    base = job_path(spark, "models", "refreshed", dataset_key(history))
+    return studies.refresh_model(_history(spark, data_dir), _batch(spark, data_dir), feed, base)
+
+
 def evaluate_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the main job's predictions match the batch's recorded durations.
 
@@ -394,6 +433,49 @@ def stream_score_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.read_first_deliveries(spark, output).select(TRIP_KEY, feed_stream.FIRST_ARRIVAL, PREDICTION)
 
 
+def stream_model_error_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's error on feed trips per day on which they ended, kept up to date by a stream."""
+    output, checkpoint = _stream_paths(spark, data_dir, "daily_errors")
+    model = jobs.load_or_train_duration_model(spark, _path(data_dir, "trip_history"))
+    error_stream.run_daily_errors(_feed(spark, data_dir), model, output, checkpoint)
+    return error_stream.read_daily_errors(spark, output)
+
+
+# ---- combined tables and distributions ----------------------------------------------------
+
+
+def merge_trip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports, history, batch and feed merged into one table by month, each trip once."""
+    names = ["trip_export_lines", "trip_history", "trip_batch", "trip_feed"]
+    base = job_path(spark, "merged_trips", dataset_fingerprint(spark, *[_path(data_dir, n) for n in names]))
+    loaded = exports.load_trip_exports(_lines(spark, data_dir), f"{base}/exports", f"{base}/quarantine", needs_key=True)
+    sources = {
+        "trip_export_lines": (exports.read_trip_table(spark, loaded.trips_path), ["file_name", "line_no"]),
+        "trip_history": (_history(spark, data_dir), []),
+        "trip_batch": (_batch(spark, data_dir), []),
+        "trip_feed": (read_feed(spark, _path(data_dir, "trip_feed")), [feed_stream.ARRIVAL]),
+    }
+    for name, (trips, first_by) in sources.items():
+        merged.merge_trips(spark, f"{base}/trips", trips, name, names, first_by)
+    return merged.read_merged(spark, f"{base}/trips")
+
+
+def station_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, share of all trips and duration percentiles per start station, null for dockless starts."""
+    found = distributions.group_percentiles(_history(spark, data_dir), "start_station_id", LABEL, [10, 50, 90, 99])
+    points = [F.col(f"p{p}").alias(f"p{p}_sec") for p in (10, 50, 90, 99)]
+    return found.select("start_station_id", F.col("rows").alias("trips"), F.col("share").alias("trip_share"), *points)
+
+
+def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature's distribution in the new batch is from the history's."""
+    state = history_preparation(spark, data_dir)
+    history = state.transform(_history(spark, data_dir))
+    batch = prepare_with_state(state, _batch(spark, data_dir))
+    names = {"left_count": "history_count", "right_count": "batch_count", "left_mean": "history_mean", "right_mean": "batch_mean", "gap": "drift"}
+    return distributions.distribution_gaps(history, batch, model_features(history.schema)).withColumnsRenamed(names)
+
+
 # ---- row identity ------------------------------------------------------------------------
 
 

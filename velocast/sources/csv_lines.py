@@ -28,7 +28,7 @@ _FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,"]*+)'
 
 # Value patterns accepted for each column type.
 INT_PATTERN = r"^[+-]?[0-9]+$"
-YEAR_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+YEAR_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
@@ -62,7 +62,7 @@ def _parse(value: Column, dtype: T.DataType, name: str) -> Column:
         return value
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         pattern = YEAR_PATTERN if name == "member_birth_year" else INT_PATTERN
-        digits = F.regexp_replace(value, r"\.0+$", "") if name == "member_birth_year" else value
+        digits = F.regexp_replace(value, r"\.0$", "") if name == "member_birth_year" else value
         return F.when(value.rlike(pattern), digits.try_cast(dtype.simpleString()))
     if isinstance(dtype, T.DoubleType):
         return F.when(value.rlike(DOUBLE_PATTERN), value.try_cast("double"))
@@ -143,6 +143,24 @@ def rejected_export_lines(lines: DataFrame) -> DataFrame:
     return c.select(F.inline(row))
 
 
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """Good and rejected lines in one pass: file_name, line_no, line, ``trip`` and ``reason``.
+
+    A good line has the 17 typed trip columns in ``trip``; a rejected one has its text in ``line`` and a
+    ``reason``.
+    """
+    good = F.col("status") == "good"
+    row = _emit_when(
+        F.col("status").isin("good", "field_count", "bad_value"),
+        F.col("file_name"),
+        F.col("line_no"),
+        F.col("line"),
+        F.when(good, F.col("typed")).alias("trip"),
+        F.when(~good, F.col("status")).alias("reason"),
+    )
+    return classify_lines(lines).select(F.inline(row))
+
+
 # Candidate types for inference, tried in this order; a column is ``string`` otherwise.
 _INT_RANGE = (-(2**31), 2**31 - 1)
 

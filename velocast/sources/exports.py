@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.schema import TRIP_FIELDS
-from velocast.sources.csv_lines import rejected_export_lines, scan_export_lines
+from velocast.schema import TRIP_FIELDS, TRIP_KEY
+from velocast.session import fresh_path
+from velocast.sources.csv_lines import parse_export_lines
 
 TRIP_TABLE_SCHEMA = T.StructType(
     [T.StructField("line_no", T.LongType())]
@@ -46,19 +47,33 @@ def _loads_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}-loads"
 
 
-def load_trip_exports(lines: DataFrame, trips_path: str, quarantine_path: str) -> ExportLoad:
-    """Parses export lines, writes good trips and rejected lines, replacing reloaded files."""
+def load_trip_exports(lines: DataFrame, trips_path: str, quarantine_path: str, needs_key: bool = False) -> ExportLoad:
+    """Parses export lines, writes good trips and rejected lines, replacing reloaded files.
+
+    With ``needs_key``, trips without a trip_id are quarantined too, with the reason ``no_trip_id``. Every
+    line is parsed once; both tables are written from the result.
+    """
+    spark = lines.sparkSession
     load = F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}").alias("load")
-    good = scan_export_lines(lines).withColumn("start_month", F.trunc(F.col("start_time").cast("date"), "month"))
+    staged = fresh_path(spark, "parsed_exports")
+    parsed = parse_export_lines(lines)
+    schema = parsed.schema
+    parsed.write.parquet(staged)
+    parsed = spark.read.schema(schema).parquet(staged)
+    reason = F.col("reason")
+    if needs_key:
+        reason = F.when(reason.isNull() & F.col(f"trip.{TRIP_KEY}").isNull(), "no_trip_id").otherwise(reason)
+    good = parsed.where(reason.isNull()).select("file_name", "line_no", "trip.*")
     (
-        good.select(load, *[f.name for f in TRIP_TABLE_SCHEMA.fields])
+        good.withColumn("start_month", F.trunc(F.col("start_time").cast("date"), "month"))
+        .select(load, *[f.name for f in TRIP_TABLE_SCHEMA.fields])
         .write.mode("append")
         .partitionBy("load", "start_month", "file_name")
         .parquet(trips_path)
     )
     (
-        rejected_export_lines(lines)
-        .select(load, *[f.name for f in QUARANTINE_SCHEMA.fields])
+        parsed.where(reason.isNotNull())
+        .select(load, "line_no", "line", reason.alias("reason"), "file_name")
         .write.mode("append")
         .partitionBy("load", "file_name")
         .parquet(quarantine_path)
