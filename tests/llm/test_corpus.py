@@ -136,6 +136,35 @@ def test_near_duplicate_groups(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_without_an_id_or_with_a_repeated_one_are_linked(spark):
+    """Texts of made-up words; every copy differs from the first text in its last word."""
+    said = " ".join(f"word{i}" for i in range(80))
+    rows = [(None, f"{said} a"), (3, f"{said} b"), (4, "something else"), (4, f"{said} c"), (5, f"{said} d"), (6, "alone")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found) == [(0, 77, 3), (3, 77, 3), (4, 1, 4), (4, 77, 3), (5, 77, 3), (6, 1, 6)]
+
+
+def test_many_near_copies_and_texts_just_below_the_threshold(spark):
+    """60 copies with a word changed each, and 20 texts that share too little with any of them."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(80):
+        words = list(base)
+        for at in rng.sample(range(200), 1 if i < 60 else 9):
+            words[at] = f"x{i}at{at}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(196)} for i, t in rows}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and len(sets[a] & sets[b]) * 100 >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    assert len(set(group.values())) > 1
+    assert {i: r.component_id for i, r in _by_id(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))).items()} == group
+
+
 def test_repeated_strings_go(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     times = Counter(b[k : k + 200] for b in data.values() for k in range(len(b) - 199))

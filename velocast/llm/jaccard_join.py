@@ -37,6 +37,8 @@ PERCENT = 80
 SMALL_TILE = 6
 #: Common shingles that are put last; the number bounds what is sent around, not the result.
 COMMON = 500_000
+#: How much wider bitmaps are for members of large tiles that may still need comparing one by one.
+WIDER = 8
 _COMMON_BITS = 24
 _CHUNK = 3_000_000
 _STEPS = mix(np.arange(101, 101 + SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -63,12 +65,13 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
+def bitmap(shingles: np.ndarray, wider: int = 1) -> bytes:
     """A bit per hash value, set if an odd number of shingles has it; longer for larger sets.
 
-    Two bitmaps differ in no more bits than the sets differ in shingles.
+    Two bitmaps differ in no more bits than the sets differ in shingles; the wider they are, the closer
+    both numbers come.
     """
-    bits = max(64, 1 << int(len(shingles)).bit_length())
+    bits = wider * max(64, 1 << int(len(shingles)).bit_length())
     flags = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flags.astype(np.uint8), bitorder="little").tobytes()
 
@@ -284,18 +287,37 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(kept, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
 
 
-def _texts_of_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drops texts of another set, and repeated ones, which come together: ids may repeat."""
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``set`` and ``text`` for every text with shingles, mostly once per set and task."""
+    seen: set[int] = set()
+    for batch in batches:
+        for start, end in slices(batch.column(0)):
+            texts = batch.column(0).slice(start, end - start)
+            names = [_set_name(s) if len(s) else None for s in shingle_sets(texts)]
+            fresh = []
+            for name in names:
+                fresh.append(name is not None and name not in seen)
+                seen.add(name)
+            keep = pa.array(fresh, pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()).filter(keep), texts.filter(keep)], names=["set", "text"])
+            if len(seen) > 1_000_000:
+                seen.clear()
+
+
+def _one_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first of all rows with one value in the first column, which come together."""
     last = None
     for batch in batches:
-        kept: list[bool] = []
         names = batch.column(0).to_pylist()
+        yield batch.filter(pa.array([name != before for name, before in zip(names, [last, *names])], pa.bool_()))
+        last = names[-1] if names else last
+
+
+def _wide_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         for start, end in slices(batch.column(1)):
-            for shingles in shingle_sets(batch.column(1).slice(start, end - start)):
-                name = names[len(kept)]
-                kept.append(name != last and _set_name(shingles) == name)
-                last = name if kept[-1] else last
-        yield batch.filter(pa.array(kept, pa.bool_()))
+            maps = [bitmap(s, WIDER) for s in shingle_sets(batch.column(1).slice(start, end - start))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array(maps, pa.binary())], names=["set", "bitmap"])
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -349,14 +371,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = tiles.where(F.col("key").isNotNull()).select("key", F.col("a").alias("set"), F.col("size").alias("n"))
     pairs = _allowed(tiles.where(F.col("key").isNull()).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")), classes)
     pairs = materialize(pairs, "shingle_pairs")
-    # Texts of the documents that any comparison may need; they take less room than their shingles.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).union(members.select("set")).distinct()
-    needed = materialize(needed.join(classes, "set").select("set", "doc_id"), "compared_sets")
+    # One text of each set that any comparison may need; texts take less room than their shingles.
+    needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("set")).union(members.select("set")).distinct(), "compared_sets")
     compared = materialize(
-        possible_matches(texts, "doc_id", needed.select("doc_id"))
-        .join(needed, "doc_id")
-        .select("set", "text")
-        .mapInArrow(_texts_of_sets, "set long, text string"),
+        possible_matches(texts.select("text").mapInArrow(_named, "set long, text string"), "set", needed)
+        .repartition("set")
+        .sortWithinPartitions("set")
+        .mapInArrow(_one_of_each, "set long, text string"),
         "compared_texts",
     )
 
@@ -386,9 +407,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         """Pairs of members of one large tile that are in different groups."""
         grouped = members.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
         mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
+        grouped = grouped.join(mixed, "key")
+        bitmaps = classes.select("set", "bitmap")
+        if not nearest:  # every pair that bitmaps allow is compared, so they are worth more room here
+            grouped = materialize(grouped, "crossing_members")
+            left = grouped.select("set").distinct()
+            bitmaps = possible_matches(compared, "set", left).join(left, "set").select("set", "text").mapInArrow(_wide_bitmaps, "set long, bitmap binary")
         return (
-            grouped.join(mixed, "key")
-            .join(classes.select("set", "bitmap"), "set")
+            grouped.join(bitmaps, "set")
             .select("key", "n", "set", "group", "bitmap")
             .repartition("key")
             .sortWithinPartitions("key", "n", "set")
