@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from velocast.llm.components import connect
 from velocast.llm.key_filter import possible_matches
-from velocast.llm.storage import materialize
+from velocast.llm.storage import materialize, materialize_by
 from velocast.llm.word_arrays import BY_SPACE, cut_words, mix, slices
 
 SHINGLE = 5
@@ -373,12 +373,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = materialize(pairs, "shingle_pairs")
     # One text of each set that any comparison may need; texts take less room than their shingles.
     needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("set")).union(members.select("set")).distinct(), "compared_sets")
-    compared = materialize(
+    compared = materialize_by(
         possible_matches(texts.select("text").mapInArrow(_named, "set long, text string"), "set", needed)
         .repartition("set")
         .sortWithinPartitions("set")
         .mapInArrow(_one_of_each, "set long, text string"),
         "compared_texts",
+        "set",
     )
 
     def links(candidates: DataFrame, name: str) -> DataFrame:
@@ -411,8 +412,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         bitmaps = classes.select("set", "bitmap")
         if not nearest:  # every pair that bitmaps allow is compared, so they are worth more room here
             grouped = materialize(grouped, "crossing_members")
-            left = grouped.select("set").distinct()
-            bitmaps = possible_matches(compared, "set", left).join(left, "set").select("set", "text").mapInArrow(_wide_bitmaps, "set long, bitmap binary")
+            bitmaps = possible_matches(compared, "set", grouped.select("set")).mapInArrow(_wide_bitmaps, "set long, bitmap binary")
         return (
             grouped.join(bitmaps, "set")
             .select("key", "n", "set", "group", "bitmap")
