@@ -87,3 +87,12 @@ def test_the_main_job_runs_from_csv_to_csv(spark, sf0001):
     assert scored.drop("prediction").exceptAll(batch).count() == 0 and scored.count() == batch.count()
     found = np.array([r.prediction for r in scored.select("prediction").collect()], float)
     assert 0.5 < np.isfinite(found).mean() < 1 and np.nanstd(found) > 0
+
+
+def test_errors_by_segment_add_up(spark, sf0001):
+    rows = q.model_error_by_segment(spark, sf0001).toPandas()
+    held_out = q.gbt_regression(spark, sf0001).toPandas()
+    sums = rows.assign(sse=rows["n_test"] * rows["rmse"] ** 2, said=rows["n_test"] * rows["mean_prediction"]).groupby("column_name")[["n_test", "sse", "said"]].sum()
+    off = held_out["duration_sec"] - held_out["prediction"]
+    assert len(sums) == 5 and (sums["n_test"] == len(held_out)).all()
+    assert np.allclose(sums["sse"], (off**2).sum()) and np.allclose(sums["said"], held_out["prediction"].sum())

@@ -153,6 +153,27 @@ def held_out_details(assembled: DataFrame, kind: str = "gbt", seed: int = SEED)
     return scored.select(TRIP_KEY, LABEL, features_as_array().alias(FEATURES), PREDICTION)
 
 
+def error_by_segment(assembled: DataFrame, segments: list[str], kind: str = "gbt", seed: int = SEED) -> DataFrame:
+    """Held-out rows, mean duration, mean prediction and rmse per value of each segment column.
+
+    ``assembled`` has trip_id, duration_sec, features and the segment columns, whose values come out as
+    text. A row counts once for each column; sums are formed on each task, so no value is a hot key.
+    """
+    train = is_train(TRIP_KEY, seed)
+    scored = fit_regressor(kind, assembled.where(train), seed).transform(assembled.where(~train))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in segments])
+    return (
+        scored.select(LABEL, PREDICTION, F.inline(values))
+        .groupBy("column_name", "value")
+        .agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.avg(LABEL).alias("mean_duration"),
+            F.avg(PREDICTION).alias("mean_prediction"),
+            rmse_column(LABEL, PREDICTION).alias("rmse"),
+        )
+    )
+
+
 def split_metrics(assembled: DataFrame, kind: str = "gbt", seed: int = SEED) -> DataFrame:
     """One row: n_train, n_test, and held-out rmse and r2, computed in one pass."""
     model = fit_regressor(kind, assembled.where("is_train"), seed)

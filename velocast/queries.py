@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from velocast.functions.calendar import date_part_columns, day_part_columns, weekday
 from velocast.functions.geodesic import geodesic_distance_km
 from velocast.functions.rider import age_band_columns, gender_code, rider_age, user_type_code
-from velocast.operators import alignment, distances, distributions, projection, split, stats
+from velocast.operators import alignment, distances, distributions, overlaps, projection, split, stats
 from velocast.plans import jobs, store, studies
 from velocast.plans.modeling import FEATURES, PREDICTION, assemble, features_as_array, model_features
 from velocast.plans.preparation import (
@@ -476,6 +476,18 @@ def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.distribution_gaps(history, batch, model_features(history.schema)).withColumnsRenamed(names)
 
 
+def find_impossible_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History trips that end after their bike had set off again, with the trip that followed."""
+    return overlaps.overlapping_trips(_history(spark, data_dir))
+
+
+def model_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model's held-out error by station, hour, month, gender and user type."""
+    segments = ["start_station_id", "start_time_hour", "start_time_month", GENDER, USER_TYPE]
+    prepared = history_preparation(spark, data_dir).transform(_history(spark, data_dir))
+    return jobs.error_by_segment(assemble(prepared, model_features(prepared.schema), keep=(TRIP_KEY, LABEL, *segments)), segments)
+
+
 # ---- row identity ------------------------------------------------------------------------
 
 
