@@ -50,6 +50,8 @@ def run_daily_errors(feed: DataFrame, model: PipelineModel, output_path: str, ch
     """Processes what the feed has now, then stops; with the same checkpoint it goes on from there.
 
     Every batch writes the days that it changed, in a folder of its own, which a repeated batch replaces.
+    Files must come in the order of arrival, give or take a day: a batch leaves out deliveries that are over
+    two days older than the newest of the batches before it.
     """
 
     def write(changed: DataFrame, batch_id: int) -> None:
