@@ -20,7 +20,7 @@ from velocast.llm.quality_classifier import score_quality
 from velocast.llm.quality_rules import judge_quality
 from velocast.llm.substring_dedup import remove_repeated_strings, shared_windows
 from velocast.llm.token_counts import count_tokens, longest_prefix
-from velocast.llm.toxicity import _corpus_counts, score_toxicity
+from velocast.llm.toxicity import DISCOUNT, MARGIN, PRIOR, _corpus_counts, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, size long, `group` string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -237,16 +237,50 @@ def test_toxicity_separates_held_out_texts(spark):
 def test_toxicity_counts_every_word_by_itself(spark):
     """More invented words than a table of 2^18 counts could tell apart."""
     texts = pa.array([" ".join(f"{i:x}q{j:x}" for j in range(1000)) for i in range(300)])
-    rows = pa.Table.from_batches(_corpus_counts(iter([pa.record_batch([texts], names=["text"])]))).to_pandas()
-    words = rows[rows["words"] == 0]
-    assert len(words) == 300_000 and (words["docs"] == 1).all()
+    found = _corpus_counts(iter([pa.record_batch([texts], names=["text"])]), np.zeros(0, np.int64))
+    words = pa.Table.from_batches(found).to_pandas()
+    assert len(words) == 300_000 and words["is_word"].all() and (words["n"] == 1).all()
+
+
+def _plain_log_ratios(texts, labels):
+    """Both class models by dictionaries, for texts whose words are separated by single spaces."""
+    pairs = {i: list(zip([None, *t.split()], t.split())) for i, t in texts.items()}
+    seen = lambda ids: Counter(p for i in ids for p in set(pairs[i]))
+    by_word = lambda counts: sum((Counter({p[1]: n}) for p, n in counts.items()), Counter())
+    corpus, classes = seen(texts), [seen(i for i, x in labels.items() if x == c) for c in (0, 1)]
+    corpus_words, class_words = by_word(corpus), [by_word(c) for c in classes]
+
+    def log_p(c, pair):
+        size, shared = sum(classes[c].values()), sum(corpus_words.values())
+        lift = max(class_words[c][pair[1]] - DISCOUNT, 0) / size / (corpus_words[pair[1]] / shared) + PRIOR
+        return np.log(max(classes[c][pair] - DISCOUNT, 0) / size / (corpus[pair] / shared) + lift)
+
+    def ratio(pair):
+        r = log_p(1, pair) - log_p(0, pair)
+        return np.sign(r) * max(abs(r) - MARGIN, 0)
+
+    return {i: np.mean([ratio(p) for p in said]) if said else 0.0 for i, said in pairs.items()}
+
+
+def test_toxicity_equals_plain_word_pair_models(spark):
+    """Made-up texts of a few letters; "b a" is said in toxic ones only, though both letters are everyday words."""
+    rng, texts = random.Random(8), {900: ""}
+    for i in range(240):
+        said = " ".join(rng.choices("acdefghijk", k=12)) + " " + " ".join(rng.choices("bcdefghijk", k=12))
+        texts[i] = f"{said} b a c b a" if i % 8 == 0 else f"{said} b c a"
+    labels = {i: int(i % 8 == 0) for i in range(160)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = _by_id(score_toxicity(docs, spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")))
+    for i, ratio in _plain_log_ratios(texts, labels).items():
+        assert found[i].log_ratio == pytest.approx(ratio, abs=1e-5)
+    assert all((found[i].score >= 0.7) == (i % 8 == 0) for i in range(160, 240))
 
 
 def test_toxicity_learns_from_all_labels_of_the_larger_class(spark):
-    """Scores follow ordinary labels beyond the number of toxic ones; all words are invented."""
+    """An insult that some ordinary texts hold too counts less with each of them; all words are invented."""
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(100)]
-    rows = [(i, " ".join([*rng.choices(words, k=40), *["quimp"] * (5 * (i < 10))]), int(i < 10)) for i in range(200)]
+    rows = [(i, " ".join([*rng.choices(words, k=40), *["quimp"] * (5 if i < 10 else i % 6 == 0)]), int(i < 10)) for i in range(200)]
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     known = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
     as_many = known.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(10).union(known.where("toxic = 1"))

@@ -1,14 +1,14 @@
-"""Toxicity scores from two Kneser-Ney language models, one per class.
+"""Toxicity scores from two Kneser-Ney language models of word pairs, one per class.
 
-The models generate a text word by word, and each word in two steps: its stem (the first bytes),
-then the word given its stem. So a rare form of a known expression still counts through its stem.
-Both classes back off to the same continuation counts, the number of documents of the whole corpus that
-hold a stem or word; an expression that neither class has seen thus favours neither. A text's
-score is the difference of the two log-likelihoods per word, calibrated to 0 to 1.
+Each model gives every word a probability after the word before it. A pair's discounted count in its class is
+added to what the word itself is worth there, and a word's to its shared count in the whole corpus. Words
+count by continuation: by the distinct words that they follow in each document, not by occurrences. An
+expression that neither class has seen thus favours neither, and a rare one only little. A text's score is
+the difference of the two log-likelihoods per word, calibrated to 0 to 1 on texts that the models compared
+had not learned from.
 
-All counts are kept by 64-bit hashes, those of the corpus in a table. The shared count of a word or stem
-that neither class has seen cancels out of the difference, so scoring needs only those of the
-training texts, whose number is bounded.
+All counts are tables, keyed by 64-bit hashes. Only pairs and words that tell the classes apart are
+sent to the tasks; they come from the training texts, whose number is bounded.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,140 +28,134 @@ from velocast.llm.word_arrays import BY_PUNCTUATION, cut_words, mix, slices
 
 #: Labelled documents per class that the models learn from; they are chosen by a hash of the id.
 TRAIN_DOCS = 20_000
-STEM_BYTES = 4
-#: Taken off every count and given to the shared counts.
-DISCOUNT = 1.0
-#: Weight of the shared counts besides, as a multiple of a class's own.
-PRIOR = 3.0
+#: Taken off every count of a class and given to the shared counts.
+DISCOUNT = 2
+#: Weight of the shared counts, as a multiple of a class's own.
+PRIOR = 2.0
 #: Log ratios up to this far from 0 count as 0, others by what exceeds it: languages and topics are
 #: never spread over the classes quite evenly, and their everyday words would add up.
 MARGIN = 0.7
-
+#: Parts of the training texts; each is scored by models of the others to calibrate the scores.
+FOLDS = 5
 
 _PER_DOC = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
 class _Said:
-    """The distinct words of each text: text number, stem, word and how often the text has it."""
+    """The words of texts in their order: text number, word and the pair that it ends."""
 
     doc: np.ndarray
-    stem: np.ndarray
     word: np.ndarray
-    times: np.ndarray
-
+    pair: np.ndarray
 
-def _in_doc(doc: np.ndarray, item: np.ndarray) -> np.ndarray:
-    """One number per text and item."""
-    return mix(item.view(np.uint64) + doc.astype(np.uint64) * _PER_DOC)
+    def once(self) -> np.ndarray:
+        """Where each text has each of its pairs for the first time."""
+        return np.unique(mix(self.pair.view(np.uint64) + self.doc.astype(np.uint64) * _PER_DOC), return_index=True)[1]
 
 
 def _said(texts: pa.Array) -> _Said:
     words = cut_words(texts, BY_PUNCTUATION)
-    # Inverted, a stem differs from the word that consists of it alone.
-    stem, word = (~words.hashes(STEM_BYTES)).view(np.int64), words.hashes().view(np.int64)
-    _, first, times = np.unique(_in_doc(words.doc, word), return_index=True, return_counts=True)
-    return _Said(words.doc[first], stem[first], word[first], times)
+    word = words.hashes()
+    before = np.concatenate([np.zeros(1, np.uint64), word])[: len(word)]
+    before[np.flatnonzero(np.diff(words.doc, prepend=-1))] = 0  # a text's first word follows its start
+    return _Said(words.doc, word.view(np.int64), mix(word + mix(before + _PER_DOC)).view(np.int64))
 
 
-def _summed(parts: list[tuple[np.ndarray, ...]], names: tuple[str, ...]) -> pa.RecordBatch:
-    """One row per item (the first column), with the sums of the others."""
-    item, *columns = (np.concatenate(c) for c in zip(*parts, strict=True))
-    items, place = np.unique(item, return_inverse=True)
-    sums = [np.bincount(place, c, len(items)).astype(np.int64) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (items, *sums)], names=["item", *names])
+def _places(items: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` are in the sorted ``items``; their number for those that aren't."""
+    at = np.searchsorted(items, wanted)
+    return np.where(np.append(items, 0)[at] == wanted, at, len(items)) if len(items) else at
 
 
-def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents per stem and per word, and distinct words of documents per stem (0 for words)."""
+def _corpus_counts(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Continuations of each word, and documents with each of ``pairs`` (sorted)."""
     for batch in batches:
-        parts = []
+        words, held = [], np.zeros(len(pairs) + 1, np.int64)
         for start, end in slices(batch.column(0)):
             said = _said(batch.column(0).slice(start, end - start))
-            _, first = np.unique(_in_doc(said.doc, said.stem), return_index=True)
-            words, word_docs = np.unique(said.word, return_counts=True)
-            stems, stem_words = np.unique(said.stem, return_counts=True)
-            _, stem_docs = np.unique(said.stem[first], return_counts=True)
-            parts += [(words, word_docs, np.zeros(len(words))), (stems, stem_docs, stem_words)]
-        if parts:
-            yield _summed(parts, ("docs", "words"))
+            once = said.once()
+            words.append(np.unique(said.word[once], return_counts=True))
+            held += np.bincount(_places(pairs, said.pair[once]), minlength=len(held))
+        if words:
+            item, n = (np.concatenate(c) for c in zip(*words, strict=True))
+            item, place = np.unique(item, return_inverse=True)
+            found = np.flatnonzero(held[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([item, pairs[found]])),
+                    pa.array(np.arange(len(item) + len(found)) < len(item)),
+                    pa.array(np.concatenate([np.bincount(place, n, len(item)).astype(np.int64), held[found]])),
+                ],
+                names=["item", "is_word", "n"],
+            )
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences per class of each word with its stem."""
+    """Documents with each pair, per part of the training texts."""
     for batch in batches:
-        labels = batch.column(1).to_numpy()
+        parts = batch.column(1).to_numpy()
         for start, end in slices(batch.column(0)):
             said = _said(batch.column(0).slice(start, end - start))
-            words, first, place = np.unique(said.word, return_index=True, return_inverse=True)
-            label = labels[start:end][said.doc]
-            counts = [np.bincount(place, said.times * (label == i), len(words)).astype(np.int64) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (words, said.stem[first], *counts)], names=["item", "stem", "n_0", "n_1"])
-
-
-class ClassModels:
-    """The two models as arrays over the words and stems of the training texts, sorted by hash."""
-
-    def __init__(self, classes: pd.DataFrame, corpus: pd.DataFrame, stem_docs: int, stems: int):
-        word, stem = classes["item"].to_numpy(np.int64), classes["stem"].to_numpy(np.int64)
-        self.items = np.unique(np.concatenate([word, stem]))
-        size = len(self.items) + 1  # the last place is that of everything unseen
-        at_word, at_stem = np.searchsorted(self.items, word), np.searchsorted(self.items, stem)
-        known = np.searchsorted(self.items, corpus["item"].to_numpy(np.int64))
-        docs, words = np.zeros(size), np.zeros(size)
-        docs[known], words[known] = corpus["docs"], corpus["words"]
-        self.docs, self.words = docs.astype(np.float32), words.astype(np.float32)
-        self.stem_docs = stem_docs + 0.5 * stems
-        counts = [classes[c].to_numpy(np.float64) for c in ("n_0", "n_1")]
-        least = min(c.sum() for c in counts)
-        # The larger class counts as if it had as many words as the other, so that discounts weigh the same in both.
-        self.scale = np.array([least / c.sum() if least else 1.0 for c in counts])
-        self.n, self.taken = np.zeros((2, size), np.float32), np.zeros((2, size), np.float32)
-        for i, count in enumerate(counts):
-            count = count * self.scale[i]
-            self.n[i] = np.bincount(at_stem, count, size)
-            self.taken[i] = np.bincount(at_stem, np.minimum(count, DISCOUNT), size)
-            self.n[i][at_word] = count
-        self.totals = [float((c * k).sum()) for c, k in zip(counts, self.scale, strict=True)]
-        all_stems = np.unique(at_stem)
-        self.stems_taken = [float(np.minimum(n[all_stems], DISCOUNT).sum()) for n in self.n]
-
-    def _places(self, items: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.items, items)
-        return np.where(np.append(self.items, 0)[at] == items, at, len(self.items)) if len(self.items) else at
-
-    def log_ratios(self, said: _Said, n_docs: int, own: np.ndarray | None = None) -> np.ndarray:
-        """log P(text | toxic) - log P(text | ordinary) per word of each text.
-
-        ``own`` gives the classes of training texts; the words of each are then left out of the counts.
-        """
-        stem, word = self._places(said.stem), self._places(said.word)
-        shared = np.clip((self.docs[word] + 0.5) / (self.words[stem] + 1.0), 1e-9, 1.0)
-        stem_shared = (self.docs[stem] + 0.5) / self.stem_docs
-        if own is not None:
-            _, first, group = np.unique(_in_doc(said.doc, said.stem), return_index=True, return_inverse=True)
-        out = []
-        for label in (0, 1):
-            n_stem, n_word, taken = (a[label].astype(np.float64) for a in (self.n[:, stem], self.n[:, word], self.taken[:, stem]))
-            total, stems_taken = self.totals[label], self.stems_taken[label]
-            if own is not None:
-                less = said.times * self.scale[label] * (own[said.doc] == label)
-                rest, stem_rest = n_word - less, n_stem - np.bincount(group, less)[group]
-                taken = taken - np.bincount(group, np.minimum(n_word, DISCOUNT) - np.minimum(rest, DISCOUNT))[group]
-                fewer = (np.minimum(n_stem, DISCOUNT) - np.minimum(stem_rest, DISCOUNT))[first]
-                total = total - np.bincount(said.doc, less, n_docs)[said.doc]
-                stems_taken = stems_taken - np.bincount(said.doc[first], fewer, n_docs)[said.doc]
-                n_word, n_stem = rest, stem_rest
-            total, n_stem = np.maximum(total, 1e-3), np.maximum(n_stem, 1e-3)
-            # Without any counts, all of the weight goes to the shared ones.
-            stems_taken = np.clip(stems_taken, np.minimum(total, DISCOUNT), total)
-            taken = np.clip(taken, np.minimum(n_stem, DISCOUNT), n_stem)
-            by_stem = np.maximum(n_stem - DISCOUNT, 0) + (stems_taken + PRIOR * total) * stem_shared
-            by_word = np.maximum(n_word - DISCOUNT, 0) + (taken + PRIOR * n_stem) * shared
-            out.append(np.log(by_stem / total) + np.log(by_word / n_stem))
-        ratio = out[1] - out[0]
-        ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN, 0)
-        return np.bincount(said.doc, ratio * said.times, n_docs) / np.maximum(np.bincount(said.doc, said.times, n_docs), 1)
+            once = said.once()
+            part, pair, word = parts[start:end][said.doc[once]], said.pair[once], said.word[once]
+            _, first, n = np.unique(mix(pair.view(np.uint64) + part.astype(np.uint64) * _PER_DOC), return_index=True, return_counts=True)
+            columns = [pair[first], word[first], part[first].astype(np.int32), n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pair", "word", "part", "n"])
+
+
+def _without(label: int, fold: int) -> Column:
+    """A class's count in all folds but one; in all of them if there is no such fold."""
+    return sum((F.col(f"n_{2 * f + label}") for f in range(FOLDS) if f != fold), F.lit(0))
+
+
+def _beyond_margin(ratio: Column) -> Column:
+    return F.signum(ratio) * F.greatest(F.abs(ratio) - MARGIN, F.lit(0.0))
+
+
+def _log_ratios(counts: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``item`` and ``r_0`` to ``r_5``: log P(toxic) - log P(ordinary) by the models without each fold, then by all.
+
+    A pair that isn't listed counts as its word does, and a word that isn't listed as 0.
+    """
+    models, parts = range(FOLDS + 1), [f"n_{i}" for i in range(2 * FOLDS)]
+    words = materialize(counts.groupBy("word").agg(*[F.sum(p).alias(p) for p in parts]), "toxicity_words")
+    sizes = words.agg(*[F.coalesce(F.sum(_without(c, k)), F.lit(0)).alias(f"size_{c}_{k}") for c in (0, 1) for k in models]).first()
+    total = max(corpus.where("is_word").agg(F.sum("n")).first()[0] or 0, 1)
+
+    def own(label: int, fold: int) -> Column:
+        return F.greatest(_without(label, fold) - DISCOUNT, F.lit(0)) / float(max(sizes[f"size_{label}_{fold}"], 1))
+
+    # How much likelier than in the corpus each class makes a word.
+    shared = F.col("shared") / float(total)
+    lifts = {f"lift_{c}_{k}": own(c, k) / shared + PRIOR for c in (0, 1) for k in models}
+    in_corpus = corpus.where("is_word").select(F.col("item").alias("word"), F.col("n").alias("shared"))
+    words = materialize(words.join(in_corpus, "word").select("word", *[v.alias(k) for k, v in lifts.items()]), "toxicity_lifts")
+    by_word = words.select(
+        F.col("word").alias("item"), *[_beyond_margin(F.log(f"lift_1_{k}") - F.log(f"lift_0_{k}")).alias(f"r_{k}") for k in models]
+    ).where(" or ".join(f"r_{k} != 0" for k in models))
+    pairs = counts.join(corpus.where("not is_word").select(F.col("item").alias("pair"), F.col("n").alias("shared")), "pair").join(words, "word")
+    of_pair = [F.log(own(1, k) / shared + F.col(f"lift_1_{k}")) - F.log(own(0, k) / shared + F.col(f"lift_0_{k}")) for k in models]
+    return by_word.union(pairs.select("pair", *[_beyond_margin(r) for r in of_pair]))
+
+
+class _Ratios:
+    """Log ratios of pairs and words as arrays sorted by hash."""
+
+    def __init__(self, table: pa.Table, columns: list[str]):
+        items = table["item"].to_numpy()
+        order = np.argsort(items)
+        self.items = items[order]
+        self.ratios = np.stack([np.append(table[c].to_numpy()[order], 0).astype(np.float32) for c in columns])
+
+    def per_word(self, texts: pa.Array, folds: np.ndarray | None = None) -> np.ndarray:
+        """The mean over each text's words; ``folds`` names the row of ratios for each text."""
+        said = _said(texts)
+        at = _places(self.items, said.pair)
+        other = np.flatnonzero(at == len(self.items))
+        at[other] = _places(self.items, said.word[other])
+        ratios = self.ratios[0 if folds is None else folds[said.doc], at]
+        return np.bincount(said.doc, ratios, len(texts)) / np.maximum(np.bincount(said.doc, minlength=len(texts)), 1)
 
 
 def score_toxicity(
@@ -171,9 +164,9 @@ def score_toxicity(
     """``doc_id``, ``log_ratio`` (per word) and ``score`` (0 to 1) of every text.
 
     ``labels`` holds the ids and labels (1 toxic, 0 ordinary) to learn from; up to ``TRAIN_DOCS`` of
-    each class are used, and both classes weigh the same. Only texts enter a score. Null and empty texts get a log ratio of 0; rows
-    of ``labels`` with a null id or label are ignored; repeated rows are scored alike; without labels
-    of both classes all scores follow from the shared counts. An empty table gives no rows.
+    each class are used, and both classes weigh the same. Only texts enter a score. Null and empty texts get a
+    log ratio of 0; rows of ``labels`` with a null id or label are ignored; repeated rows are scored alike;
+    without labels of both classes all scores are 0.5. An empty table gives no rows.
     """
     sent = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -181,41 +174,44 @@ def score_toxicity(
     ordinary, toxic = (
         known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCS) for label in (0, 1)
     )
-    chosen = ordinary.union(toxic)
-    training = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", "label"), "toxicity_training")
-    classes = (
-        training.mapInArrow(_class_counts, "item long, stem long, n_0 long, n_1 long")
-        .groupBy("item")
-        .agg(F.first("stem").alias("stem"), F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"))
+    # Equal texts share a fold, so that no model is tested on what it has learned.
+    part = (2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.col("label")).cast("int").alias("part")
+    training = materialize(texts.join(F.broadcast(ordinary.union(toxic)), "doc_id").select("text", part), "toxicity_training")
+    counts = materialize(
+        training.mapInArrow(_class_counts, "pair long, word long, part int, n long")
+        .groupBy("pair")
+        .agg(F.first("word").alias("word"), *[F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)).alias(f"n_{i}") for i in range(2 * FOLDS)]),
+        "toxicity_pairs",
     )
-    classes = materialize(classes, "toxicity_classes")
+    # Other pairs vanish with the discount.
+    frequent = counts.where(F.greatest(_without(0, FOLDS), _without(1, FOLDS)) > DISCOUNT).select("pair").toArrow()
+    pairs = sent(np.sort(frequent["pair"].to_numpy()))
     corpus = (
         texts.select("text")
-        .mapInArrow(_corpus_counts, "item long, docs long, words long")
-        .groupBy("item")
-        .agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
+        .mapInArrow(lambda batches: _corpus_counts(batches, pairs.value), "item long, is_word boolean, n long")
+        .groupBy("item", "is_word")
+        .agg(F.sum("n").alias("n"))
     )
-    corpus = materialize(corpus, "toxicity_corpus")
-    stems = corpus.where("words > 0").agg(F.coalesce(F.sum("docs"), F.lit(0)), F.count(F.lit(1))).first()
-    seen = classes.select("item").union(classes.select("stem")).distinct()
-    models = sent(ClassModels(classes.toPandas(), corpus.join(seen, "item").toPandas(), *stems))
+    found = _log_ratios(counts, materialize(corpus, "toxicity_corpus")).toArrow()
+    by_fold = sent(_Ratios(found, [f"r_{k}" for k in range(FOLDS)]))
+    by_all = sent(_Ratios(found, [f"r_{FOLDS}"]))
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ratios, labels = [np.zeros(0)], batch.column(1).to_numpy()
+            parts = batch.column(1).to_numpy()
             for start, end in slices(batch.column(0)):
-                ratios.append(models.value.log_ratios(_said(batch.column(0).slice(start, end - start)), end - start, labels[start:end]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ratios)), batch.column(1)], names=["ratio", "label"])
+                ratios = by_fold.value.per_word(batch.column(0).slice(start, end - start), parts[start:end] // 2)
+                yield pa.RecordBatch.from_arrays([pa.array(ratios), pa.array(parts[start:end] % 2)], names=["ratio", "label"])
 
-    held = training.mapInArrow(left_out, "ratio double, label int").toPandas()
+    held = training.mapInArrow(left_out, "ratio double, label int").toArrow()
     # Ratios per word are small; in hundredths, the ridge hardly weighs on them.
-    slope, offset = fit_logistic(100 * held[["ratio"]].to_numpy(), held["label"].to_numpy()).tolist()
+    slope, offset = fit_logistic(100 * held["ratio"].to_numpy()[:, None], held["label"].to_numpy()).tolist()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ratios = [np.zeros(0)]
             for start, end in slices(batch.column(1)):
-                ratios.append(models.value.log_ratios(_said(batch.column(1).slice(start, end - start)), end - start))
+                ratios.append(by_all.value.per_word(batch.column(1).slice(start, end - start)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(ratios))], names=["doc_id", "log_ratio"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("log_ratio", T.DoubleType())])
