@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.llm.tokenizing import WordMemory, has_rare_space, load_tokenizer, tokenizer_json, word_memory
+from velocast.llm.tokenizing import MEMORY, WordMemory, has_rare_space, load_tokenizer, tokenizer_json, word_memory
 from velocast.session import fresh_path
 
 BLOCK_IDS = 1 << 20
@@ -35,45 +36,58 @@ ROUNDS = 6
 _TABLE_BITS = 19
 _SLICE = 256
 
-_PRINTABLE = re.compile(r"[!-~]+")
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Text of ASCII and the accented letters of Latin-1, which normalisation leaves as they are but for their case.
+_PLAIN = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
+#: The tokenizer file's own pattern for such text in lower case.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t\n\r a-z0-9ß-öø-ÿ]+")
 
 
-def _word_encoder(tokenizer, pieces: WordMemory):
-    """Encodes words without white space; the bytes of their ids as 32-bit numbers.
+class _PieceIds(dict):
+    """The ids of each piece of plain text met so far, as 32-bit numbers; new ones are looked up when asked for."""
 
-    Printable ASCII words are cut here by the tokenizer file's own pattern, so that "word," and
-    "word" share the work; all others go through the library whole.
-    """
-    model = tokenizer.model
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+        # The model sees bytes as characters of their own.
+        letters = [chr(c) for c in range(0xDF, 0x100) if chr(c).isalpha()]
+        self.as_bytes = str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
 
-    def piece_ids(piece: str) -> bytes:
-        if (ids := pieces.get(piece)) is None:
-            ids = pieces[piece] = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = np.array([t.id for t in self.model.tokenize(piece.translate(self.as_bytes))], "<u4").tobytes()
         return ids
 
-    def encode(words: list[str]) -> list[bytes]:
-        pieces.learn(set(), lambda none: none)
-        simple = [_PRINTABLE.fullmatch(w) is not None and "<|" not in w for w in words]
-        others = [w for w, s in zip(words, simple, strict=True) if not s]
-        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        return [
-            b"".join(map(piece_ids, _PIECES.findall(w.lower()))) if s else np.array(next(encoded).ids, "<u4").tobytes()
-            for w, s in zip(words, simple, strict=True)
-        ]
 
-    return encode
+@lru_cache(maxsize=4)
+def _piece_ids(content: str) -> _PieceIds:
+    """The pieces that all tasks of a Python worker share."""
+    return _PieceIds(load_tokenizer(content))
+
 
+def _encode(texts: list[str], tokenizer, pieces: _PieceIds, memory: WordMemory) -> list[bytes]:
+    """The ids of each text: plain text piece by piece, other text word by word where white space allows."""
+    if len(pieces) > MEMORY:
+        pieces.clear()
+
+    def plain(text: str) -> bytes | None:
+        if _PLAIN.fullmatch(text) and "<|" not in text:
+            return b"".join(map(pieces.__getitem__, _PIECES.findall(text.lower())))
+        return None
+
+    def whole(some: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+    def encode(words: list[str]) -> list[bytes]:
+        found = [plain(w) for w in words]
+        others = iter(whole([w for w, ids in zip(words, found, strict=True) if ids is None]))
+        return [next(others) if ids is None else ids for ids in found]
 
-def _encode(texts: list[str], tokenizer, encode, memory: WordMemory) -> list[bytes]:
-    split = [None if has_rare_space(t) else t.split() for t in texts]
-    memory.learn(set().union(*[s for s in split if s]), encode)
-    return [
-        np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
-        if s is None
-        else b"".join(map(memory.__getitem__, s))
-        for t, s in zip(texts, split, strict=True)
-    ]
+    encoded = [plain(t) for t in texts]
+    split = {i: t.split() for i, t in enumerate(texts) if encoded[i] is None and not has_rare_space(t)}
+    memory.learn(set().union(*split.values()), encode)
+    for i, ids in enumerate(encoded):
+        if ids is None:
+            encoded[i] = b"".join(map(memory.__getitem__, split[i])) if i in split else whole([texts[i]])[0]
+    return encoded
 
 
 def compress(ids: np.ndarray, first_rule: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +201,7 @@ def write_tokens(
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, memory = load_tokenizer(content.value), word_memory(content.value, "ids")
-        encode, first_rule = _word_encoder(tokenizer, word_memory(content.value, "pieces")), tokenizer.get_vocab_size()
+        pieces, first_rule = _piece_ids(content.value), tokenizer.get_vocab_size()
         shard, block, start = TaskContext.get().partitionId(), 0, 0
         names, parts, size = [], [], 0
 
@@ -205,7 +219,7 @@ def write_tokens(
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
                 part = batch.slice(at, _SLICE)
-                encoded = _encode(pc.fill_null(part.column(1), "").to_pylist(), tokenizer, encode, memory)
+                encoded = _encode(pc.fill_null(part.column(1), "").to_pylist(), tokenizer, pieces, memory)
                 names.append(part.column(0))
                 parts += [ids + end for ids in encoded]
                 size += sum(map(len, encoded)) // 4 + len(encoded)
