@@ -293,6 +293,22 @@ def test_quality_scores_follow_labels(docs, texts, labels):
     assert set(found) == set(texts) and all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_quality_limits_follow_their_group(spark):
+    """Texts of invented words: language x has longer ones, and its source b still longer ones."""
+    rng, rows = random.Random(6), []
+    for lang, source, size, n in [("x", "a", 7, 300), ("x", "b", 9, 100), ("x", "b2", 9, 5), ("y", "a", 4, 300)]:
+        for _ in range(n):
+            words = ["".join(rng.choices("abcdefgh", k=size + rng.randint(-1, 1))) for _ in range(80)]
+            rows.append((len(rows), " ".join(words), lang, source))
+    rows.append((9000, " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(80)), "y", "a"))
+    judged = _by_id(judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    limits = {(lang, source): judged[i].mean_word_chars_limit for i, _, lang, source in rows}
+    # A source of five documents stays near the limit of its language, which is wide as its sources differ.
+    assert limits["y", "a"] < limits["x", "a"] < limits["x", "b"] < limits["x", "b2"]
+    # Words as long as those of language x are too long for language y.
+    assert not judged[9000].kept and all(judged[i].kept for i in range(300))
+
+
 def test_empty_tables(spark, docs, labels):
     none = docs.limit(0)
     assert count_tokens(none).count() == judge_quality(none).count() == remove_repeated_lines(none).count() == 0

@@ -1,9 +1,9 @@
 """Quality rules whose thresholds follow each language and source.
 
 Fixed cut-offs that suit one source reject good pages of another. Here each rule's limit is
-read off quantile sketches of the measure itself, one sketch per language and source; where
-such a group is too small to say anything, the sketches of the whole language, merged, decide,
-and then those of the whole corpus.
+read off quantile sketches of the measure itself, one sketch per language and source. The sketches
+merged over a language, and over the whole corpus, steady the limits of small groups: the more
+documents a group has, the more its own quantiles count.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ _SYMBOL = "[#*$%&|<>]"
 
 #: Sketch size: a rank error of about 0.1 percent.
 SKETCH_K = 4096
-#: Rows that a language and source need before their own quantiles count.
-MIN_GROUP_ROWS = 200
+#: Rows at which a group's own limit counts as much as that of the wider group around it.
+EVEN_ROWS = 20
 #: A document is rejected above upper quartile + FENCE x spread, the spread being the distance
 #: between the quartiles or, where most documents are alike, the least spread of the measure.
 FENCE = 3.0
 #: Measures with their least spread.
-MEASURES = {"symbol_rate": 0.05, "duplicate_line_rate": 0.25, "mean_word_chars": 2.0}
+MEASURES = {"symbol_rate": 0.05, "duplicate_line_rate": 0.25, "mean_word_chars": 0.6}
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -114,9 +114,16 @@ def _limits(sketches: DataFrame, keys: list[str], suffix: str) -> DataFrame:
         low, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75))
         return (high + FENCE * F.greatest(high - low, F.lit(least))).alias(f"{measure}{suffix}")
 
-    return merged.where(F.col("rows") >= (MIN_GROUP_ROWS if keys else 1)).select(
-        *keys, *[limit(m, least) for m, least in MEASURES.items()]
-    )
+    return merged.where("rows > 0").select(*keys, F.col("rows").alias(f"rows{suffix}"), *[limit(m, least) for m, least in MEASURES.items()])
+
+
+def _steadied(measure: str) -> Column:
+    """A group's limit, drawn to its language's and that to the corpus's, by their numbers of rows."""
+    limit = F.col(f"{measure}_all")
+    for level in ("lang", "own"):
+        own = F.col(f"rows_{level}") / (F.col(f"rows_{level}") + EVEN_ROWS)
+        limit = own * F.col(f"{measure}_{level}") + (1 - own) * limit
+    return limit.alias(f"{measure}_limit")
 
 
 def judge_quality(
@@ -157,7 +164,6 @@ def judge_quality(
     own = _limits(sketches, ["lang", "source"], "_own").withColumnsRenamed({"lang": "own_lang", "source": "own_source"})
     by_lang = _limits(sketches, ["lang"], "_lang").withColumnRenamed("lang", "lang_lang")
     overall = _limits(sketches, [], "_all")
-    # A limit per group: first its own, then its language's, then the corpus's.
     groups = (
         sketches.select("lang", "source")
         .join(own, F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")
@@ -166,7 +172,7 @@ def judge_quality(
         .select(
             F.col("lang").alias("group_lang"),
             F.col("source").alias("group_source"),
-            *[F.coalesce(f"{m}_own", f"{m}_lang", f"{m}_all").alias(f"{m}_limit") for m in MEASURES],
+            *[_steadied(m) for m in MEASURES],
         )
     )
     within = F.lit(True)
