@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows, duck
 from velocast import queries as q
 from velocast.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from velocast.sources.merged import merge_trips, read_merged
+from velocast.sources.merged import merge_sources, merge_trips, read_merged
 
 SOURCES = ["weak", "middle", "strong"]
 
@@ -51,6 +51,29 @@ def test_stronger_sources_win_and_repeats_change_nothing(spark, scratch_dir):
     assert _content(spark, path) == expected | {4: (month(may), 45, "weak")}
 
 
+def test_several_sources_merge_at_once_as_they_do_in_turn(spark, scratch_dir):
+    """Each month is written once, however many sources have trips in it."""
+    may, june = dt.datetime(2023, 5, 1), dt.datetime(2023, 6, 1)
+    weak = _trips(spark, (1, may, 10), (2, may, 20), (3, may, 30), (3, may, 31))
+    middle = _trips(spark, (2, june, 22), (2, may, 21), (None, may, 99), (4, None, 40))
+    strong = _trips(spark, (1, june, 12), (5, june, 50))
+    sources = {"strong": (strong, []), "weak": (weak, ["duration_sec"]), "middle": (middle, ["duration_sec"])}
+    once, in_turn = os.path.join(scratch_dir, "once"), os.path.join(scratch_dir, "in_turn")
+    for path in (once, in_turn):  # what both tables have before
+        merge_trips(spark, path, _trips(spark, (3, june, 33), (5, may, 55)), "middle", SOURCES)
+    merge_sources(spark, once, sources, SOURCES)
+    for name in SOURCES:
+        merge_trips(spark, in_turn, sources[name][0], name, SOURCES, sources[name][1])
+    assert _content(spark, once) == _content(spark, in_turn)
+    assert _content(spark, once)[2] == (may.date(), 21, "middle") and len(_content(spark, once)) == 5
+    merges = spark.read.parquet(f"{once}-months")
+    assert merges.select("merge").distinct().count() == 2
+
+    written = _merges(spark, once)
+    merge_sources(spark, once, sources, SOURCES)
+    assert _merges(spark, once) == written
+
+
 def test_an_unfinished_merge_is_not_seen(spark, scratch_dir):
     path = os.path.join(scratch_dir, "trips")
     merge_trips(spark, path, _trips(spark, (1, dt.datetime(2023, 5, 1), 10)), "weak", SOURCES)

@@ -455,8 +455,7 @@ def merge_trip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_batch": (_batch(spark, data_dir), []),
         "trip_feed": (read_feed(spark, _path(data_dir, "trip_feed")), [feed_stream.ARRIVAL]),
     }
-    for name, (trips, first_by) in sources.items():
-        merged.merge_trips(spark, f"{base}/trips", trips, name, names, first_by)
+    merged.merge_sources(spark, f"{base}/trips", sources, names)
     return merged.read_merged(spark, f"{base}/trips")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,17 +54,36 @@ def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
 def merge_trips(
     spark: SparkSession, table_path: str, trips: DataFrame, source: str, precedence: Sequence[str], first_by: Sequence[str] = ()
 ) -> None:
-    """Merges ``trips`` of ``source`` into the table, which then has each trip once.
+    """Merges ``trips`` of one ``source`` into the table; see :func:`merge_sources`."""
+    merge_sources(spark, table_path, {source: (trips, first_by)}, precedence)
 
-    ``precedence`` names all sources from the weakest to the strongest. A trip replaces what the table has
-    if its source is stronger, or if it is the same source and the row differs. Of several rows for a trip
-    in ``trips``, the least by the columns ``first_by`` counts. Rows without a trip_id are left out; the
-    caller may keep them elsewhere. Merging the same trips again changes nothing and rewrites no month.
+
+def merge_sources(
+    spark: SparkSession, table_path: str, sources: Mapping[str, tuple[DataFrame, Sequence[str]]], precedence: Sequence[str]
+) -> None:
+    """Merges trips of several sources into the table, which then has each trip once.
+
+    ``sources`` has the trips of each source and the columns ``first_by``: of several rows for a trip in one
+    source, the least by these columns counts. ``precedence`` names all sources from the weakest to the
+    strongest. A trip replaces what the table has if its source is stronger, or if it is the same source and
+    the row differs. Rows without a trip_id are left out; the caller may keep them elsewhere. The outcome is
+    that of merging one source after the other, but each month is written once. Merging the same trips
+    again changes nothing and rewrites no month.
     """
     rank = lambda name: F.array_position(F.array(*[F.lit(p) for p in precedence]), F.col(name))
-    order = F.struct(*(first_by or TRIP_COLUMNS))
-    new = trips.where(F.col(TRIP_KEY).isNotNull()).groupBy(F.col(TRIP_KEY).alias("_key")).agg(F.min_by(F.struct(*TRIP_COLUMNS), order).alias("new"))
-    new = new.select("_key", "new", F.lit(source).alias("new_source"))
+    first = [c for c in dict.fromkeys(c for _, first_by in sources.values() for c in first_by) if c not in TRIP_COLUMNS]
+    by = {c: f"_by_{i}" for i, c in enumerate([*first, *TRIP_COLUMNS])}
+    rows = [
+        trips.where(F.col(TRIP_KEY).isNotNull()).select(
+            F.lit(-precedence.index(name)).alias("_weakness"), F.lit(name).alias("new_source"), *[F.col(c).alias(by[c]) for c in first_by], *TRIP_COLUMNS
+        )
+        for name, (trips, first_by) in sources.items()
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    # The row is part of what is compared, so that each task keeps and sends it once.
+    order = [c for c in every.columns if c.startswith("_by_")]
+    least = every.groupBy(F.col(TRIP_KEY).alias("_key")).agg(F.min(F.struct("_weakness", *order, "new_source", *TRIP_COLUMNS)).alias("_least"))
+    new = least.select("_key", F.struct(*[F.col(f"_least.{c}") for c in TRIP_COLUMNS]).alias("new"), F.col("_least.new_source").alias("new_source"))
     table = read_merged(spark, table_path)
     old = table.select(F.col(TRIP_KEY).alias("_old"), F.struct(*TRIP_COLUMNS).alias("old"), F.col(MONTH).alias("old_month"), F.col(SOURCE).alias("old_source"))
     both = new.join(old, F.col("_key") == F.col("_old"), "left")
