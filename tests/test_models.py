@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from velocast import queries as q
 from velocast.operators.alignment import attach_predictions
 from velocast.plans import jobs, store
-from velocast.plans.modeling import PREDICTION, features_as_array
+from velocast.plans.modeling import PREDICTION, features_as_array, fit_regressor, regressor, training_table
 from velocast.sources.tables import read_trips
 
 
@@ -119,3 +119,14 @@ def test_feature_importance_ranks_every_feature(spark, sf0001):
     assert abs(sum(r.importance for r in out) - 1.0) < 1e-9
     assert sorted(r["rank"] for r in out) == list(range(1, 24))
     assert all(r.importance >= 0 for r in out)
+
+
+def test_memory_is_left_to_the_learners(spark, assembled):
+    """Training tables are kept on disk, and one serves several fits as well as a table of its own does."""
+    train = assembled.where("is_train")
+    with training_table(train) as table:
+        level = table.storageLevel
+        assert level.useDisk and not level.useMemory
+        shared = [regressor(kind).fit(table).toDebugString.split("\n", 1)[1] for kind in ("decision_tree", "random_forest")]
+    assert not table.storageLevel.useDisk
+    assert shared == [fit_regressor(kind, train).toDebugString.split("\n", 1)[1] for kind in ("decision_tree", "random_forest")]

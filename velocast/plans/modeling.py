@@ -7,8 +7,10 @@ boosting rounds and a minimum leaf size, with explicit seeds so results repeat.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -118,22 +120,39 @@ def training_frame(train: DataFrame, rows: int) -> DataFrame:
     )
 
 
-def fit_regressor(kind: str, train: DataFrame, seed: int = SEED, **settings):
-    """Fits on an assembled (features, label) frame, cached only while fitting.
+@contextmanager
+def _on_disk(table: DataFrame) -> Iterator[DataFrame]:
+    table.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield table
+    finally:
+        table.unpersist()
+
+
+def prepared_once(trips: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``trips``, dealt out by trip key and kept on disk, so that several steps can read them.
+
+    They would otherwise be prepared for each step, or be kept in parts as large as those of the files.
+    """
+    return _on_disk(trips.repartition(TRIP_KEY))
 
-    ``settings`` are those of :func:`regressor`. Tree learners read their input several times (split
-    sampling, binning); caching the narrow frame avoids recomputing the preparation for each pass, and
-    for counting its rows. Boosting checkpoints its growing lineage to the session's reliable
-    checkpoint folder every 10 rounds, so a lost executor costs at most those rounds.
+
+def training_table(train: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The training frame of an assembled (features, label) frame, kept for as many fits as needed.
+
+    Learners read it a few times (split sampling, binning) and then work on a copy of their own, which
+    they keep in memory. So it is kept on disk, and memory is left to them. Boosting checkpoints its growing
+    lineage to the session's reliable checkpoint folder every 10 rounds, so a lost executor costs at most
+    those rounds.
     """
     ensure_checkpoint_dir(train.sparkSession)
-    assembled = train.select(TRIP_KEY, FEATURES, LABEL).persist()
-    narrow = training_frame(assembled, assembled.count()).persist()
-    try:
-        return regressor(kind, seed, **settings).fit(narrow)
-    finally:
-        narrow.unpersist()
-        assembled.unpersist()
+    return _on_disk(training_frame(train, train.count()))
+
+
+def fit_regressor(kind: str, train: DataFrame, seed: int = SEED, **settings):
+    """Fits on an assembled (features, label) frame; ``settings`` are those of :func:`regressor`."""
+    with prepared_once(train.select(TRIP_KEY, FEATURES, LABEL)) as rows, training_table(rows) as table:
+        return regressor(kind, seed, **settings).fit(table)
 
 
 def score_keeping_rows(
