@@ -30,7 +30,10 @@ from velocast.plans.modeling import (
     fit_regressor,
     model_features,
     model_settings,
+    prepared_once,
+    regressor,
     score_keeping_rows,
+    training_table,
 )
 from velocast.plans.preparation import fit_preparation
 from velocast.schema import LABEL, TRIP_FIELDS, TRIP_KEY
@@ -190,20 +193,19 @@ def split_metrics(assembled: DataFrame, kind: str = "gbt", seed: int = SEED) ->
 
 
 def compare_regressors(assembled: DataFrame, kinds=("linear", "decision_tree", "random_forest", "gbt"), seed: int = SEED) -> DataFrame:
-    """Held-out n_test, rmse and r2 of each model kind, all on one split."""
-    cached = assembled.persist()
-    try:
-        results = []
-        for kind in kinds:
-            preds = held_out_predictions(cached, kind, seed)
-            row = preds.agg(
-                F.count(F.lit(1)).alias("n_test"),
-                rmse_column(LABEL, PREDICTION).alias("rmse"),
-                r2_column(LABEL, PREDICTION).alias("r2"),
-            ).first()
-            results.append((kind, int(row["n_test"]), row["rmse"], row["r2"]))
-    finally:
-        cached.unpersist()
+    """Held-out n_test, rmse and r2 of each model kind, all on one split.
+
+    All kinds learn from one training table, and one pass over the held-out rows scores them.
+    """
+    with prepared_once(assembled) as rows:
+        with training_table(rows.where("is_train")) as table:
+            models = {kind: regressor(kind, seed).fit(table) for kind in kinds}
+        scored = rows.where(~F.col("is_train"))
+        for kind, model in models.items():
+            scored = model.setPredictionCol(kind).transform(scored)
+        errors = [F.struct(rmse_column(LABEL, kind).alias("rmse"), r2_column(LABEL, kind).alias("r2")).alias(kind) for kind in kinds]
+        row = scored.agg(F.count(F.lit(1)).alias("n_test"), *errors).first()
+    results = [(kind, row["n_test"], row[kind]["rmse"], row[kind]["r2"]) for kind in kinds]
     return assembled.sparkSession.createDataFrame(results, "model string, n_test bigint, rmse double, r2 double")
 
 
