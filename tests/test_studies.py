@@ -1,6 +1,7 @@
 """Backtests, tuning and model renewal: what may influence what, and figures against plain ones."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -41,6 +42,21 @@ def test_later_months_never_change_earlier_rows(history):
     assert row.rmse > 0 and row.r2 <= 1 and row.baseline_rmse > 0
 
 
+@pytest.mark.parametrize(("rows", "most"), [(1000, studies.AT_ONCE), (studies.ROWS_AT_ONCE // 2, 2), (10 * studies.ROWS_AT_ONCE, 1)])
+def test_fits_on_many_rows_wait_for_each_other(spark, rows, most):
+    running, seen = [], []
+
+    def task(i):
+        running.append(i)
+        time.sleep(0.2)
+        seen.append(len(running))
+        running.remove(i)
+        return i
+
+    assert studies._at_once(spark, [lambda i=i: task(i) for i in range(8)], rows) == list(range(8))
+    assert max(seen) == most
+
+
 def test_held_out_rows_never_influence_the_choice(history):
     assembled = jobs.assembled_history(history).persist()
     changed = assembled.withColumn("duration_sec", F.when(F.col("is_train"), F.col("duration_sec")).otherwise(7))
