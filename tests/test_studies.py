@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from velocast import queries as q
 from velocast.plans import jobs, store, studies
-from velocast.plans.preparation import fit_from_counts, fit_preparation, preparation_counts, preparation_stages
+from velocast.plans.modeling import model_features
+from velocast.plans.preparation import fit_from_counts, fit_preparation, preparation_counts, preparation_stages, with_distance
 from velocast.sources.tables import read_feed, read_trips
 
 
@@ -92,6 +93,23 @@ def test_the_better_model_is_promoted(spark, data_root, scratch_dir, history):
     assert store.promoted_version(spark, f"{base}/promoted") == "another"
 
 
+def test_preparations_share_the_distance_of_a_table(history):
+    state, once = fit_preparation(history), with_distance(history).persist()
+    shared, own = state.transform(once), state.transform(history)
+    assert "EvalPython" not in shared._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    columns = ["trip_id", *model_features(own.schema)]
+    assert shared.select(columns).exceptAll(own.select(columns)).isEmpty() and shared.count() == own.count()
+
+
+def test_an_added_trip_replaces_the_current_one(history, scratch_dir):
+    """Which trips are current and which are added is made up."""
+    current, added = history.where("trip_id % 2 = 0"), history.where("trip_id % 3 = 0")
+    rows = {r.model: r for r in studies.refresh_model(current, added, history, os.path.join(scratch_dir, "replaced")).collect()}
+    usable = jobs.assembled_history(history).select("trip_id").distinct()
+    assert rows["current"].n_train == usable.where("trip_id % 2 = 0").count()
+    assert rows["candidate"].n_train == usable.where("trip_id % 2 = 0 or trip_id % 3 = 0").count()
+
+
 def test_the_main_job_beats_the_training_mean(spark, sf001):
     job = q.run_duration_job(spark, sf001)
     assert job.metrics["r2"] > 0
