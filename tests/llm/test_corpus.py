@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from velocast.llm import token_output
+from velocast.llm import jaccard_join, token_output
 from velocast.llm.decontamination import find_benchmark_text
 from velocast.llm.jaccard_join import near_duplicates
 from velocast.llm.line_dedup import remove_repeated_lines
@@ -165,6 +165,19 @@ def test_many_near_copies_and_texts_just_below_the_threshold(spark):
     assert {i: r.component_id for i, r in _by_id(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))).items()} == group
 
 
+def test_texts_that_only_share_a_passage_are_not_moved(spark, monkeypatch):
+    """20 texts of made-up words, alike in 60 of 100 words, and two near-copies of the last one."""
+    moved, keep = [], jaccard_join.materialize_by
+    monkeypatch.setattr(jaccard_join, "materialize_by", lambda df, *rest: moved.append(keep(df, *rest)) or moved[-1])
+    shared = " ".join(f"shared{i}" for i in range(60))
+    rows = [(i, f"{shared} {' '.join(f'own{i}at{k}' for k in range(40))}") for i in range(20)]
+    rows += [(20 + i, f"{rows[19][1]} end{i}") for i in range(2)]
+    # One text to a task, so that no task finds the passage to be common.
+    found = _by_id(near_duplicates(spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")))
+    assert {i: r.component_id for i, r in found.items()} == {i: min(i, 19) for i in range(22)}
+    assert {r.text for r in moved[0].collect()} == {text for _, text in rows[19:]}
+
+
 def test_repeated_strings_go(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     times = Counter(b[k : k + 200] for b in data.values() for k in range(len(b) - 199))

@@ -12,12 +12,12 @@ Two documents link when their sets of five-word shingles have a Jaccard similari
    intersection of sorted shingle arrays decides about pairs that pass.
 4. Documents already connected need no further comparison. So a tile of many near-copies links them
    to one of its members first, then each to the one it resembles most, and afterwards compares only
-   members of different groups.
+   members of different groups. Members whose bitmaps allow no link in their tile leave it before that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -212,50 +212,48 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from tiles(*held)
 
 
-def _mixed_pairs(batches: Iterator[pa.RecordBatch], nearest: bool = False) -> Iterator[pa.RecordBatch]:
-    """Pairs of a large tile that lie in different groups and whose bitmaps allow a link.
+def _allowed_partners(n: np.ndarray, bitmaps: list[bytes]) -> Callable[[int, Callable], tuple[np.ndarray, np.ndarray]]:
+    """A function that compares one row of a tile, sorted by size, with all later ones at once.
 
-    Rows come sorted by key, size and set. One row at a time is compared with all later ones at once.
-    With ``nearest``, it gives only the pair that looks most alike, so that a tile gives no more pairs than rows.
+    It gives the places of those whose bitmaps allow a link, and how alike they look. Its second argument says
+    which of some places to compare.
     """
-
-    def tile(n: np.ndarray, name: np.ndarray, group: np.ndarray, bitmaps: list[bytes]) -> pa.RecordBatch:
-        widths = np.array([len(b) for b in bitmaps])
-        flags = {}
-        for width in np.unique(widths):
-            at = np.flatnonzero(widths == width)
-            own = np.frombuffer(b"".join(bitmaps[i] for i in at), np.uint8).reshape(len(at), width)
-            # Later rows are larger by a quarter at most, so their bitmaps have this width or twice it.
-            flags[width] = at, own, own[:, : width // 2] ^ own[:, width // 2 :]
-        last = np.searchsorted(PERCENT * n, 100 * n, "right")
-        a, b = [name[:0]], [name[:0]]
-        for i, width in enumerate(widths):
-            found, alike = [name[:0]], [np.zeros(0)]
-            for wide in (width, 2 * width):
-                if wide in flags:
-                    at, own, folded = flags[wide]
-                    low, high = np.searchsorted(at, (i + 1, last[i]))
-                    near = low + np.flatnonzero(group[at[low:high]] != group[i])
-                    if len(near):
-                        differ = np.bitwise_count((own if wide == width else folded)[near] ^ np.frombuffer(bitmaps[i], np.uint8)).sum(1, dtype=np.int64)
-                        both = n[i] + n[at[near]]
-                        shared = (both - differ) // 2
-                        close = 100 * shared >= PERCENT * (both - shared)
-                        found.append(name[at[near[close]]])
-                        alike.append(shared[close] / both[close])
-            partners = np.concatenate(found)
-            if nearest and len(partners):
-                partners = partners[[np.argmax(np.concatenate(alike))]]
-            a.append(np.full(len(partners), name[i]))
-            b.append(partners)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
-
-    def tiles(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, n, name, group = (table.column(i).to_numpy() for i in range(4))
-        bitmaps = table.column(4).to_pylist()
+    widths = np.array([len(b) for b in bitmaps])
+    flags = {}
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        own = np.frombuffer(b"".join(bitmaps[i] for i in at), np.uint8).reshape(len(at), width)
+        # Later rows are larger by a quarter at most, so their bitmaps have this width or twice it.
+        flags[width] = at, own, own[:, : width // 2] ^ own[:, width // 2 :]
+    last = np.searchsorted(PERCENT * n, 100 * n, "right")
+
+    def partners(i: int, wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        found, alike = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for wide in (widths[i], 2 * widths[i]):
+            if wide in flags:
+                at, own, folded = flags[wide]
+                low, high = np.searchsorted(at, (i + 1, last[i]))
+                near = low + np.flatnonzero(wanted(at[low:high]))
+                if len(near):
+                    differ = np.bitwise_count((own if wide == widths[i] else folded)[near] ^ np.frombuffer(bitmaps[i], np.uint8)).sum(1, dtype=np.int64)
+                    both = n[i] + n[at[near]]
+                    shared = (both - differ) // 2
+                    close = 100 * shared >= PERCENT * (both - shared)
+                    found.append(at[near[close]])
+                    alike.append(shared[close] / both[close])
+        return np.concatenate(found), np.concatenate(alike)
+
+    return partners
+
+
+def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each tile, from rows sorted by their first column, the tile's key."""
+
+    def tiles(table: pa.Table) -> Iterator[pa.Table]:
+        key = table.column(0).to_numpy()
         cuts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])) if len(key) else []
         for start, end in zip(cuts[:-1], cuts[1:]):
-            yield tile(n[start:end], name[start:end], group[start:end], bitmaps[start:end])
+            yield table.slice(start, end - start)
 
     held = None
     for batch in batches:
@@ -270,6 +268,42 @@ def _mixed_pairs(batches: Iterator[pa.RecordBatch], nearest: bool = False) -> It
         yield from tiles(held)
 
 
+def _with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of large tiles that have any other member to which their bitmaps allow a link.
+
+    Rows come sorted by key, size and set. Members with a partner are only compared with those that have
+    none yet, so a tile of near-copies takes few comparisons.
+    """
+    for tile in _by_tile(batches):
+        partners = _allowed_partners(tile.column(1).to_numpy(), tile.column(3).to_pylist())
+        alone = np.ones(tile.num_rows, bool)
+        for i in range(tile.num_rows):
+            found, _ = partners(i, (lambda at: np.ones(len(at), bool)) if alone[i] else (lambda at: alone[at]))
+            if len(found):
+                alone[i] = alone[found] = False
+        if not alone.all():
+            yield from tile.select([0, 1, 2]).filter(pa.array(~alone)).to_batches()
+
+
+def _mixed_pairs(batches: Iterator[pa.RecordBatch], nearest: bool = False) -> Iterator[pa.RecordBatch]:
+    """Pairs of a large tile that lie in different groups and whose bitmaps allow a link.
+
+    Rows come sorted by key, size and set. With ``nearest``, each gives only the pair that looks most alike,
+    so that a tile gives no more pairs than rows.
+    """
+    for tile in _by_tile(batches):
+        n, name, group = (tile.column(i).to_numpy() for i in (1, 2, 3))
+        partners = _allowed_partners(n, tile.column(4).to_pylist())
+        a, b = [name[:0]], [name[:0]]
+        for i in range(len(n)):
+            found, alike = partners(i, lambda at, own=group[i]: group[at] != own)
+            if nearest and len(found):
+                found = found[[np.argmax(alike)]]
+            a.append(np.full(len(found), name[i]))
+            b.append(name[found])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+
 def _set_name(shingles: np.ndarray) -> int:
     """A hash of a set as a whole."""
     return int(mix(shingles + np.uint64(7)).sum(dtype=np.uint64).view(np.int64))
@@ -368,7 +402,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         prefixes.repartition("key").sortWithinPartitions("key", "size", "set").mapInArrow(_tile_pairs, "key long, a long, b long, size long"),
         "shingle_tiles",
     )
-    members = tiles.where(F.col("key").isNotNull()).select("key", F.col("a").alias("set"), F.col("size").alias("n"))
+    # Most members of large tiles only share a passage; they need neither a text nor a wider bitmap later.
+    members = materialize(
+        tiles.where(F.col("key").isNotNull())
+        .select("key", F.col("size").alias("n"), F.col("a").alias("set"))
+        .join(classes.select("set", "bitmap"), "set")
+        .select("key", "n", "set", "bitmap")
+        .repartition("key")
+        .sortWithinPartitions("key", "n", "set")
+        .mapInArrow(_with_partners, "key long, n long, set long"),
+        "tile_members",
+    )
     pairs = _allowed(tiles.where(F.col("key").isNull()).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")), classes)
     pairs = materialize(pairs, "shingle_pairs")
     # One text of each set that any comparison may need; texts take less room than their shingles.
