@@ -5,6 +5,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from velocast import queries as q
@@ -58,6 +59,23 @@ def test_fits_on_many_rows_wait_for_each_other(spark, rows, most):
     assert max(seen) == most
 
 
+def test_tuning_on_many_trips_holds_one_fit_in_memory(history, monkeypatch):
+    fit, running, seen = GBTRegressor.fit, [], []
+
+    def watched(learner, table):
+        running.append(learner)
+        seen.append((len(running), table.storageLevel.useMemory))
+        try:
+            return fit(learner, table)
+        finally:
+            running.remove(learner)
+
+    monkeypatch.setattr(studies, "ROWS_AT_ONCE", 1)
+    monkeypatch.setattr(GBTRegressor, "fit", watched)
+    studies.tune_boosting(jobs.assembled_history(history), depths=[2], leaves=[10, 400])
+    assert seen == [(1, False)] * (2 * studies.FOLDS + 1)
+
+
 def test_held_out_rows_never_influence_the_choice(history):
     assembled = jobs.assembled_history(history).persist()
     changed = assembled.withColumn("duration_sec", F.when(F.col("is_train"), F.col("duration_sec")).otherwise(7))
